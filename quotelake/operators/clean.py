@@ -26,15 +26,16 @@ SURVIVOR_ORDER = ["ingestion_timestamp", "price", "volume", "change_percent", "s
 
 
 def is_valid(finite_only: bool = False):
-    """Positive price and non-negative volume; NULL in either fails.
+    """Positive price and non-negative volume; NULL in either is not true.
 
     NaN orders above every number, so a NaN price passes unless
-    ``finite_only`` is set.
+    ``finite_only`` is set. Kept as plain comparisons so that, used as a
+    filter, it is pushed down to the Parquet scan.
     """
     condition = (F.col("price") > 0) & (F.col("volume") >= 0)
     if finite_only:
         condition = condition & ~F.isnan("price") & (F.col("price") != float("inf"))
-    return F.coalesce(condition, F.lit(False))
+    return condition
 
 
 def validate(bronze: DataFrame, finite_only: bool = False) -> DataFrame:
@@ -55,7 +56,8 @@ def rejection_reason():
 
 def invalid_quotes(bronze: DataFrame) -> DataFrame:
     """Rows that validation drops, each with its ``reason``."""
-    return bronze.where(~is_valid()).select(*schemas.BRONZE_COLUMNS, rejection_reason().alias("reason"))
+    failed = ~F.coalesce(is_valid(), F.lit(False))
+    return bronze.where(failed).select(*schemas.BRONZE_COLUMNS, rejection_reason().alias("reason"))
 
 
 def dedupe(valid: DataFrame) -> DataFrame:
