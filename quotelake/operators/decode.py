@@ -51,70 +51,72 @@ def _kind(value: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1)
 
 
-def _field_kinds(quote: Column, key: str) -> tuple[Column, Column, Column]:
-    value = F.variant_get(quote, _path(key), "variant")
-    return value, _kind(value), value.isNull()
+_NUMBER_KINDS = ("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")
+_INTEGER_KINDS = ("DECIMAL", "BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def decode_columns(body: Column) -> dict[str, Column]:
-    """Columns ``outcome``, ``price``, ``volume``, ``change_percent`` of a body."""
-    parsed = F.try_parse_json(body)
-    is_object = _kind(parsed) == "OBJECT"
-    quote = F.variant_get(parsed, _path(QUOTE_KEY), "variant")
-    has_quote_key = quote.isNotNull()
-    quote_is_object = _kind(quote) == "OBJECT"
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Every landed row with its decode outcome and decoded fields.
 
-    price_v, price_kind, price_absent = _field_kinds(quote, PRICE_KEY)
-    price_text = F.variant_get(price_v, "$", "string")
+    The work is split into successive projections (parse once, then look
+    up the three fields, then type them, then decide), so each body is
+    parsed once per row even though the outcome depends on every field.
+    """
+    parsed = responses.select(
+        "response_id",
+        "run_id",
+        "symbol",
+        F.col("fetched_at").alias("timestamp"),
+        F.try_parse_json("body").alias("__json"),
+        F.ltrim(F.col("body")).startswith("{").alias("__object"),
+    )
+    looked_up = parsed.select(
+        "*",
+        F.variant_get("__json", _path(QUOTE_KEY), "variant").alias("__quote"),
+    ).select(
+        "*",
+        *[F.variant_get("__quote", _path(key), "variant").alias(name)
+          for name, key in (("__p", PRICE_KEY), ("__v", VOLUME_KEY), ("__c", CHANGE_KEY))],
+    )
+    typed = looked_up.select(
+        "*",
+        (_kind(F.col("__quote")) == "OBJECT").alias("__quote_object"),
+        *[_kind(F.col(name)).alias(name + "_kind") for name in ("__p", "__v", "__c")],
+        *[F.variant_get(name, "$", "string").alias(name + "_text") for name in ("__p", "__v", "__c")],
+    )
+    price_kind, volume_kind, change_kind = F.col("__p_kind"), F.col("__v_kind"), F.col("__c_kind")
     price = (
-        F.when(price_absent, F.lit(0.0))
-        .when(price_kind == "STRING", decimal_text_to_double(price_text))
-        .when(price_kind.isin("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT"),
-              price_text.try_cast("double"))
+        F.when(F.col("__p").isNull(), F.lit(0.0))
+        .when(price_kind == "STRING", decimal_text_to_double(F.col("__p_text")))
+        .when(price_kind.isin(*_NUMBER_KINDS), F.col("__p_text").try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
-
-    volume_v, volume_kind, volume_absent = _field_kinds(quote, VOLUME_KEY)
-    volume_text = F.variant_get(volume_v, "$", "string")
     volume = (
-        F.when(volume_absent, F.lit(0).cast("long"))
-        .when(volume_kind == "STRING", integer_text_to_long(volume_text))
-        .when(volume_kind.isin("DECIMAL", "BIGINT", "INT", "SMALLINT", "TINYINT"),
-              volume_text.try_cast("decimal(38,10)").try_cast("long"))
-        .when(volume_kind.isin("DOUBLE", "FLOAT"), volume_text.try_cast("double").try_cast("long"))
+        F.when(F.col("__v").isNull(), F.lit(0).cast("long"))
+        .when(volume_kind == "STRING", integer_text_to_long(F.col("__v_text")))
+        .when(volume_kind.isin(*_INTEGER_KINDS), F.col("__v_text").try_cast("decimal(38,10)").try_cast("long"))
+        .when(volume_kind.isin("DOUBLE", "FLOAT"), F.col("__v_text").try_cast("double").try_cast("long"))
         .otherwise(F.lit(None).cast("long"))
     )
-
-    change_v, change_kind, change_absent = _field_kinds(quote, CHANGE_KEY)
-    change_text = F.regexp_replace(F.variant_get(change_v, "$", "string"), "%+$", "")
+    change_text = F.regexp_replace(F.col("__c_text"), "%+$", "")
     change = (
-        F.when(change_absent, F.lit(0.0))
+        F.when(F.col("__c").isNull(), F.lit(0.0))
         .when(change_kind == "STRING", decimal_text_to_double(change_text))
         .otherwise(F.lit(None).cast("double"))
     )
-
-    usable = price.isNotNull() & volume.isNotNull() & change.isNotNull()
+    valued = typed.select(
+        "response_id", "run_id", "symbol", "timestamp", "__json", "__object", "__quote", "__quote_object",
+        price.alias("price"), volume.alias("volume"), change.alias("change_percent"),
+    )
+    usable = F.col("price").isNotNull() & F.col("volume").isNotNull() & F.col("change_percent").isNotNull()
     outcome = (
-        F.when(parsed.isNull() | ~is_object, F.lit(NOT_JSON))
-        .when(~has_quote_key, F.lit(NO_QUOTE))
-        .when(~quote_is_object | ~usable, F.lit(BAD_QUOTE))
+        F.when(F.col("__json").isNull() | ~F.col("__object"), F.lit(NOT_JSON))
+        .when(F.col("__quote").isNull(), F.lit(NO_QUOTE))
+        .when(~F.col("__quote_object") | ~usable, F.lit(BAD_QUOTE))
         .otherwise(F.lit(ACCEPTED))
     )
-    return {"outcome": outcome, "price": price, "volume": volume, "change_percent": change}
-
-
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Every landed row with its decode outcome and decoded fields."""
-    cols = decode_columns(F.col("body"))
-    return responses.select(
-        "response_id",
-        "run_id",
-        "symbol",
-        F.col("fetched_at").alias("timestamp"),
-        cols["outcome"].alias("outcome"),
-        cols["price"].alias("price"),
-        cols["volume"].alias("volume"),
-        cols["change_percent"].alias("change_percent"),
+    return valued.select(
+        "response_id", "run_id", "symbol", "timestamp", outcome.alias("outcome"), "price", "volume", "change_percent"
     )
 
 

@@ -44,8 +44,14 @@ def write_layer(
 ) -> None:
     """Write ``df`` as layer ``layer`` with its partition columns."""
     schema = schemas.LAYER_SCHEMAS[layer]
-    writer = df.select(*schema.fieldNames()).write.mode(mode).format(fmt)
+    rows = df.select(*schema.fieldNames())
     partitions = schemas.LAYER_PARTITIONS[layer]
+    if partitions:
+        # Gather each partition's rows into few tasks, so a partition gets a
+        # few files instead of one per writing task; adaptive execution
+        # splits a partition too large for one task and merges small ones.
+        rows = rows.hint("rebalance", *partitions)
+    writer = rows.write.mode(mode).format(fmt)
     if partitions:
         writer = writer.partitionBy(*partitions)
     if dynamic:
