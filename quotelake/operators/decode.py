@@ -115,9 +115,22 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(~F.col("__quote_object") | ~usable, F.lit(BAD_QUOTE))
         .otherwise(F.lit(ACCEPTED))
     )
-    return valued.select(
+    decided = valued.select(
         "response_id", "run_id", "symbol", "timestamp", outcome.alias("outcome"), "price", "volume", "change_percent"
     )
+    return evaluated_once(decided)
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator, so later filters stay above it.
+
+    Catalyst pushes a filter below projections by substituting their
+    expressions into the filter; a filter on the outcome would then parse
+    every body again (several times, once per CASE branch). Filters are not
+    pushed into a generator's output, so wrapping the rows in a one-element
+    ``inline`` keeps the parse and the field reads at one evaluation per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
