@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake import schemas
 from quotelake.operators import clean as cleaning
 from quotelake.operators.ingest import conform_quotes as conform
 from quotelake.plans import inputs
@@ -123,13 +122,3 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         "silver_symbols",
     )
 
-
-__all__ = [
-    "cleaning_funnel",
-    "conform_quotes",
-    "dedupe_quotes",
-    "duplicate_quotes",
-    "invalid_quotes",
-    "validate_quotes",
-    "schemas",
-]

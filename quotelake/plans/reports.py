@@ -14,7 +14,7 @@ from quotelake.operators import marts, profiles
 from quotelake.operators.clean import is_valid
 from quotelake.operators.ranking import top_n_with_position
 from quotelake.plans import inputs, params
-from quotelake.plans.gold import LATEST_QUOTES_SQL, PRICE_ALERTS_SQL, TOP_MOVERS_SQL, VOLATILITY_LEADERS_SQL
+from quotelake.plans.gold import PRICE_ALERTS_SQL, TOP_MOVERS_SQL, VOLATILITY_LEADERS_SQL
 from quotelake.plans.silver import SILVER_QUOTES_SQL
 
 BRONZE_PROFILE_SQL = """
@@ -189,5 +189,3 @@ def watchlist_alerts(spark: SparkSession, tables_dir: str, alert_time: datetime
     entries = inputs.watchlists(spark, tables_dir).select("watchlist_id", "position", "symbol")
     return entries.join(alerts, "symbol", "inner").select("watchlist_id", "position", *schemas.ALERT_COLUMNS)
 
-
-__all__ = ["LATEST_QUOTES_SQL"]
