@@ -29,8 +29,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 100_000
-DEFAULT_BUCKET_SECONDS = 1
+# Rows per block: small enough that a ticker holding a large share of the
+# table spreads over many tasks, large enough that the 59-row overlap stays a
+# small fraction (about 1%).
+DEFAULT_BLOCK_ROWS = 5_000
+# Width of the time buckets used to number a ticker's rows in parallel: one
+# ticker's quotes within one bucket are numbered by one task.
+DEFAULT_BUCKET_SECONDS = 60
 
 FrameFunction = Callable[[Window], Column]
 
