@@ -76,3 +76,11 @@ def test_expand_counts_splits_hot_rows(spark):
     counted = spark.createDataFrame([("hot", 1000), ("one", 1), ("none", 0)], "k string, n long")
     out = expand_counts(counted, "n", chunk_rows=7)
     assert Counter(r.k for r in out.collect()) == {"hot": 1000, "one": 1}
+
+
+def test_symbol_list_filter_is_exact(spark):
+    from quotelake.operators.ingest import for_symbols
+
+    rows = [row(symbol="ABCD"), row(symbol="abcd"), row(symbol="WXYZ")]
+    got = sorted(r.symbol for r in for_symbols(bronze(spark, rows), ["ABCD", "ABCD", "QQQQ"]).collect())
+    assert got == ["ABCD"]
