@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions.classify import alert_condition
 from quotelake.operators import marts, profiles
+from quotelake.functions.timeutil import lag_seconds
 from quotelake.operators.clean import is_valid
+from quotelake.operators.clean import validate as cleaning_validate
 from quotelake.operators.ranking import top_n_with_position
 from quotelake.plans import inputs, params
 from quotelake.plans.gold import PRICE_ALERTS_SQL, TOP_MOVERS_SQL, VOLATILITY_LEADERS_SQL
@@ -90,6 +92,32 @@ SELECT w.watchlist_id, w.position, a.* FROM watchlists w JOIN ({PRICE_ALERTS_SQL
 """
 
 
+_REPORT_TIME_SQL = "TIMESTAMPTZ '" + params.REPORT_TIME.strftime("%Y-%m-%d %H:%M:%S") + "+00'"
+
+QUOTE_FRESHNESS_SQL = f"""
+SELECT symbol, max("timestamp") AS last_timestamp,
+       (epoch_us({_REPORT_TIME_SQL}) - epoch_us(max("timestamp"))) / 1000000.0 AS age_seconds
+FROM bronze_quotes WHERE price > 0 AND volume >= 0 GROUP BY symbol
+"""
+
+
+def quote_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = params.REPORT_TIME) -> DataFrame:
+    """Per ticker with clean quotes: the fetch time of its latest clean quote
+    and its age in seconds at ``as_of``.
+
+    The gold snapshot uses a ticker's latest valid quote however old; this
+    report shows how old that is. Silver holds one row per valid
+    ``(symbol, timestamp)``, so the latest silver time is the latest valid
+    bronze time: one partial aggregation of bronze, no rolling work.
+    """
+    latest = cleaning_validate(inputs.bronze(spark, tables_dir)).groupBy("symbol").agg(
+        F.max("timestamp").alias("last_timestamp")
+    )
+    return latest.select(
+        "symbol", "last_timestamp", lag_seconds(F.lit(as_of), F.col("last_timestamp")).alias("age_seconds")
+    )
+
+
 def bronze_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: appended rows, tickers and fetch-time range."""
     return profiles.bronze_profile(inputs.bronze(spark, tables_dir))
