@@ -6,8 +6,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import marts
+from quotelake.operators.indicators import build_silver
 from quotelake.plans import inputs, params
 from quotelake.plans.silver import SILVER_QUOTES_SQL
 
@@ -88,8 +90,14 @@ def latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_quotes_as_of(spark: SparkSession, tables_dir: str, as_of: datetime = params.AS_OF) -> DataFrame:
-    """Latest clean quote per ticker as it stood at ``as_of``."""
-    return marts.latest_as_of(inputs.silver(spark, tables_dir), as_of)
+    """Latest clean quote per ticker as it stood at ``as_of``.
+
+    Silver rows depend only on rows at or before them (trailing frames,
+    per-key deduplication), so bronze rows fetched after ``as_of`` are
+    filtered out at the scan before any silver work.
+    """
+    bronze = inputs.bronze(spark, tables_dir).where(F.col("timestamp") <= F.lit(as_of))
+    return marts.latest_as_of(build_silver(bronze), as_of)
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
