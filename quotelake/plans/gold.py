@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import marts
-from quotelake.operators.indicators import build_silver
+from quotelake.operators.snapshot import latest_from_bronze
 from quotelake.plans import inputs, params
 from quotelake.plans.silver import SILVER_QUOTES_SQL
 
@@ -97,7 +97,7 @@ def latest_quotes_as_of(spark: SparkSession, tables_dir: str, as_of: datetime =
     filtered out at the scan before any silver work.
     """
     bronze = inputs.bronze(spark, tables_dir).where(F.col("timestamp") <= F.lit(as_of))
-    return marts.latest_as_of(build_silver(bronze), as_of)
+    return latest_from_bronze(bronze)
 
 
 def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators.indicators import build_silver
-from quotelake.operators.marts import latest
+from quotelake.operators.snapshot import latest_from_bronze
 from quotelake.sources.tables import read_table
 
 
@@ -31,5 +31,9 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest silver quote per ticker."""
-    return latest(silver(spark, tables_dir))
+    """Latest silver quote per ticker, from each ticker's last 60 clean rows.
+
+    Equal to the latest row of the full silver build, without computing
+    rolling frames over the whole history.
+    """
+    return latest_from_bronze(bronze(spark, tables_dir))

@@ -12,9 +12,10 @@ from quotelake import schemas
 from quotelake.functions.classify import alert_condition
 from quotelake.operators import marts, profiles
 from quotelake.functions.timeutil import lag_seconds
-from quotelake.operators.clean import is_valid
+from quotelake.operators.clean import clean, is_valid
 from quotelake.operators.clean import validate as cleaning_validate
 from quotelake.operators.ranking import top_n_with_position
+from quotelake.operators.snapshot import latest_from_clean
 from quotelake.plans import inputs, params
 from quotelake.plans.gold import PRICE_ALERTS_SQL, TOP_MOVERS_SQL, VOLATILITY_LEADERS_SQL
 from quotelake.plans.silver import SILVER_QUOTES_SQL
@@ -174,28 +175,21 @@ def recent_bronze_quotes(spark: SparkSession, tables_dir: str, n: int = params.R
 def layer_counts(spark: SparkSession, tables_dir: str, alert_time: datetime = params.ALERT_TIME) -> DataFrame:
     """Rows per layer: bronze, silver and the three gold tables.
 
-    Silver is built once: one per-ticker aggregate yields both its row count
-    and the snapshot the gold counts come from.
+    Silver has one row per valid ``(symbol, timestamp)``, so its count is
+    the deduplicated count; the gold counts come from the snapshot of each
+    ticker's last 60 clean rows. No rolling frames over the history.
     """
     bronze = inputs.bronze(spark, tables_dir)
     bronze_rows = bronze.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("bronze").alias("layer"), "rows")
-    silver = inputs.silver(spark, tables_dir)
-    per_symbol = silver.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.struct("timestamp", "change_percent", "volatility")).alias("__l")
-    )
-    change, vol = F.col("__l.change_percent"), F.col("__l.volatility")
-    gold = per_symbol.agg(
-        F.sum("rows").cast("long").alias("silver"),
+    deduped = clean(bronze)
+    silver_rows = deduped.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("silver").alias("layer"), "rows")
+    change, vol = F.col("change_percent"), F.col("volatility")
+    gold = latest_from_clean(deduped).agg(
         F.count(F.lit(1)).alias("top_movers"),
         F.count_if(vol.isNotNull()).alias("volatility"),
         F.count_if(F.coalesce(alert_condition(change, vol), F.lit(False))).alias("alerts"),
-    ).select(
-        F.expr(
-            "stack(4, 'silver', coalesce(silver, 0L), 'top_movers', top_movers, "
-            "'volatility', volatility, 'alerts', alerts) AS (layer, rows)"
-        )
-    )
-    return bronze_rows.unionByName(gold)
+    ).select(F.expr("stack(3, 'top_movers', top_movers, 'volatility', volatility, 'alerts', alerts) AS (layer, rows)"))
+    return bronze_rows.unionByName(silver_rows).unionByName(gold)
 
 
 def symbol_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
