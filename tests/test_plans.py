@@ -31,8 +31,14 @@ def test_projection_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<timestamp:timestamp>" in text
 
 
-def test_snapshot_aggregates_partially(spark, sf001):
+def test_snapshot_limits_rows_before_the_shuffle(spark, sf001):
     text = plan_text(gold.latest_quotes(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "partial_min" in text  # deduplication combines copies map-side
+
+
+def test_board_current_quote_aggregates_partially(spark, sf001):
+    text = plan_text(board.board_detail(spark, sf001))
     assert "partial_max" in text
 
 
