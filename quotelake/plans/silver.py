@@ -13,6 +13,7 @@ from quotelake.functions.timeutil import utc_date
 from quotelake.operators import clean as cleaning
 from quotelake.operators.indicators import enrich
 from quotelake.operators.ranking import top_n_with_position
+from quotelake.operators.snapshot import newest_silver_rows
 from quotelake.plans import inputs, params
 from quotelake.plans.cleaning import DEDUPED_QUOTES_SQL
 
@@ -168,9 +169,14 @@ def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_silver_quotes(spark: SparkSession, tables_dir: str, n: int = params.RECENT_ROWS) -> DataFrame:
-    """The ``n`` newest silver rows across all tickers, with positions."""
+    """The ``n`` newest silver rows across all tickers, with positions.
+
+    Only the tickers among the newest rows are enriched, over their newest
+    ``n + 59`` clean rows; the values equal the full build's.
+    """
     order = [F.col("timestamp").desc(), F.col("symbol").asc()]
-    return top_n_with_position(inputs.silver(spark, tables_dir), order, n).select(
+    newest = newest_silver_rows(cleaning.clean(inputs.bronze(spark, tables_dir)), n)
+    return top_n_with_position(newest, order, n).select(
         *schemas.SILVER_COLUMNS, "position"
     )
 

@@ -24,3 +24,15 @@ def test_short_frames(spark, data_root):
     got = sorted(spark_rows(latest_from_bronze(bronze, long=3)), key=repr)
     expected = sorted(spark_rows(latest(enrich(clean(bronze), short=2, medium=3, long=3))), key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("n", [1, 20, 200])
+def test_newest_rows_equal_the_full_build(spark, data_root, n):
+    from pyspark.sql import functions as F
+
+    from quotelake.operators.snapshot import newest_silver_rows
+
+    bronze = read_table(spark, f"{data_root}/odd", "bronze_quotes")
+    got = sorted(spark_rows(newest_silver_rows(clean(bronze), n)), key=repr)
+    full = build_silver(bronze).orderBy(F.col("timestamp").desc(), F.col("symbol")).limit(n)
+    assert got == sorted(spark_rows(full), key=repr)
