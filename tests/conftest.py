@@ -19,7 +19,9 @@ def spark():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-test-checkpoints-"))
+    configured = session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-test-checkpoints-"))
     yield session
 
 
