@@ -11,7 +11,9 @@ parallel:
 1. rows are numbered within ``(symbol, time bucket)``; a bucket is a fixed
    span of seconds, so one ticker's history is spread over many groups;
 2. the count of each ``(symbol, bucket)`` group is summed over earlier
-   buckets of the same ticker (a small table: one row per group);
+   buckets of the same ticker (one narrow row per group; a busy ticker has
+   far fewer groups than rows, and the groups of one ticker are bounded by
+   its time span over the bucket width);
 3. position = earlier buckets' rows + number within the bucket.
 
 Positions are then cut into blocks of ``block_rows``. A row also goes, as
