@@ -75,3 +75,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for one run's tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``scratch_folder`` named earlier in this run."""
+    if not folder.startswith(checkpoint_dir(spark).rstrip("/") + "/"):
+        raise ValueError(f"{folder} is not a scratch folder of this session")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
