@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, mixing, quality, simhash, toxicity
-from quotelake.llm.text import in_fold, table
+from quotelake.llm import bpe, cross_polytope, inner_product, mixing, quality, simhash, toxicity, urls, warc
+from quotelake.llm.text import checkpointed, in_fold, table
+from quotelake.session import remove_scratch, scratch_folder
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +65,40 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     ranks = bpe.read_ranks()
     return bpe.digests(bpe.decode(bpe.encode(table(spark, tables_dir, "documents"), ranks), ranks))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return cross_polytope.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, in steps of 1/256 of a component."""
+    return inner_product.top_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every page, by its URL."""
+    return urls.judge(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its archives give it back: payload digest, and the page whose payload it repeats."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(table(spark, tables_dir, "pages"), folder, date="2025-03-01T00:00:00Z")
+    found = warc.captures(warc.read_records(spark, folder, keep_payload=False))
+    of_page = F.regexp_extract("response.refers_to", "^<urn:capture:(-?[0-9]+):", 1)
+    result = checkpointed(
+        found.select(
+            F.regexp_extract(F.col("metadata.content").cast("string"), "page-id: (-?[0-9]+)", 1).try_cast("long").alias("page_id"),
+            "response.payload_bytes",
+            "response.payload_digest",
+            F.col("response.type").alias("record_type"),
+            of_page.try_cast("long").alias("refers_to"),
+        )
+    )
+    remove_scratch(spark, folder)
+    return result
