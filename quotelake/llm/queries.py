@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, cross_polytope, inner_product, mixing, quality, simhash, toxicity, urls, warc
+from quotelake.llm import bpe, cross_polytope, inner_product, mixing, quality, scoring, simhash, toxicity, urls, warc
 from quotelake.llm.text import checkpointed, in_fold, table
 from quotelake.session import remove_scratch, scratch_folder
 
@@ -102,3 +102,10 @@ def warc_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     remove_scratch(spark, folder)
     return result
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document, learned from six sevenths of them."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scores = scoring.trained_scores(table(spark, tables_dir, "documents"), ~held_out, bpe.read_ranks())
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
