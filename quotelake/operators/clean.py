@@ -28,14 +28,14 @@ SURVIVOR_ORDER = ["ingestion_timestamp", "price", "volume", "change_percent", "s
 def is_valid(finite_only: bool = False):
     """Positive price and non-negative volume; NULL in either is not true.
 
-    NaN orders above every number, so a NaN price passes unless
-    ``finite_only`` is set. Kept as plain comparisons so that, used as a
-    filter, it is pushed down to the Parquet scan.
+    A NaN price passes unless ``finite_only`` is set. It is asked for by name
+    although NaN orders above every number: Parquet statistics leave NaN out,
+    so a scan given only ``price > 0`` may skip the row groups that hold it.
     """
-    condition = (F.col("price") > 0) & (F.col("volume") >= 0)
+    traded = F.col("volume") >= 0
     if finite_only:
-        condition = condition & ~F.isnan("price") & (F.col("price") != float("inf"))
-    return condition
+        return (F.col("price") > 0) & traded & ~F.isnan("price") & (F.col("price") != float("inf"))
+    return ((F.col("price") > 0) | F.isnan("price")) & traded
 
 
 def validate(bronze: DataFrame, finite_only: bool = False) -> DataFrame:

@@ -42,6 +42,9 @@ ACCEPTED = "accepted"
 OUTCOMES = (ACCEPTED, NOT_JSON, NO_QUOTE, BAD_QUOTE)
 
 
+END_MARKER = "~end~"
+
+
 def _path(key: str) -> str:
     return "$['" + key + "']"
 
@@ -67,8 +70,17 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         "run_id",
         "symbol",
         F.col("fetched_at").alias("timestamp"),
-        F.try_parse_json("body").alias("__json"),
-        F.ltrim(F.col("body")).startswith("{").alias("__object"),
+        # Inside an array with a marker after it, a body followed by other text does not parse or moves the marker.
+        F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARKER}"]'))).alias("__all"),
+    ).select(
+        "response_id", "run_id", "symbol", "timestamp",
+        F.variant_get("__all", "$[0]", "variant").alias("__json"),
+        F.coalesce(
+            (F.schema_of_variant(F.variant_get("__all", "$[0]", "variant")).startswith("OBJECT"))
+            & (F.try_variant_get("__all", "$[1]", "string") == END_MARKER)
+            & F.variant_get("__all", "$[2]", "variant").isNull(),
+            F.lit(False),
+        ).alias("__object"),
     )
     looked_up = parsed.select(
         "*",
@@ -94,11 +106,11 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     volume = (
         F.when(F.col("__v").isNull(), F.lit(0).cast("long"))
         .when(volume_kind == "STRING", integer_text_to_long(F.col("__v_text")))
-        .when(volume_kind.isin(*_INTEGER_KINDS), F.col("__v_text").try_cast("decimal(38,10)").try_cast("long"))
+        .when(volume_kind.isin(*_INTEGER_KINDS), F.regexp_extract("__v_text", r"^-?[0-9]+", 0).try_cast("long"))
         .when(volume_kind.isin("DOUBLE", "FLOAT"), F.col("__v_text").try_cast("double").try_cast("long"))
         .otherwise(F.lit(None).cast("long"))
     )
-    change_text = F.regexp_replace(F.col("__c_text"), "%+$", "")
+    change_text = F.regexp_replace(F.col("__c_text"), r"%+\z", "")
     change = (
         F.when(F.col("__c").isNull(), F.lit(0.0))
         .when(change_kind == "STRING", decimal_text_to_double(change_text))

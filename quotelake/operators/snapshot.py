@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas
 from quotelake.functions.classify import volatility_percent
-from quotelake.operators.clean import clean
+from quotelake.operators.clean import dedupe, validate
 from quotelake.operators.indicators import enrich
 
 
@@ -70,8 +70,14 @@ def latest_from_clean(deduped: DataFrame, long: int = 60) -> DataFrame:
 
 
 def latest_from_bronze(bronze: DataFrame, long: int = 60, finite_only: bool = False) -> DataFrame:
-    """Validate, deduplicate, and take each ticker's latest snapshot row."""
-    return latest_from_clean(clean(bronze, finite_only), long)
+    """Validate, deduplicate, and take each ticker's latest snapshot row.
+
+    Only rows at a ticker's newest ``long`` fetch times can matter, so older
+    ones are dropped inside each task, before anything is shuffled.
+    """
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
+    valid = validate(bronze, finite_only).withColumn("__time", F.dense_rank().over(newest_first))
+    return latest_from_clean(dedupe(valid.where(F.col("__time") <= long)), long)
 
 
 def newest_silver_rows(deduped: DataFrame, n: int, long: int = 60, **enrich_options) -> DataFrame:
@@ -79,14 +85,13 @@ def newest_silver_rows(deduped: DataFrame, n: int, long: int = 60, **enrich_opti
 
     A ticker's rows among the ``n`` newest are its own newest rows, so each
     such ticker needs only its newest ``n + long - 1`` clean rows for full
-    frames. At most ``n`` tickers qualify, so their list is broadcast (its
-    size is bounded by ``n``), and the rolling work covers a bounded tail
-    instead of the whole history.
+    frames. At most ``n`` tickers qualify, and the rolling work covers a
+    bounded tail instead of the whole history.
     """
     order = [F.col("timestamp").desc(), F.col("symbol").asc()]
     top = deduped.orderBy(*order).limit(n).select("symbol", "timestamp")
     bounds = top.groupBy("symbol").agg(F.max("timestamp").alias("__upto"))
-    tail = deduped.join(F.broadcast(bounds), "symbol").where(F.col("timestamp") <= F.col("__upto"))
+    tail = deduped.join(bounds, "symbol").where(F.col("timestamp") <= F.col("__upto"))
     newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     kept = (
         tail.withColumn("__rn", F.row_number().over(newest_first))
@@ -94,4 +99,4 @@ def newest_silver_rows(deduped: DataFrame, n: int, long: int = 60, **enrich_opti
         .select(*schemas.BRONZE_COLUMNS)
     )
     enriched = enrich(kept, long=long, **enrich_options)
-    return enriched.join(F.broadcast(top), ["symbol", "timestamp"], "left_semi").select(*schemas.SILVER_COLUMNS)
+    return enriched.join(top, ["symbol", "timestamp"], "left_semi").select(*schemas.SILVER_COLUMNS)

@@ -6,6 +6,7 @@ your own session. The settings that matter at scale:
 * adaptive execution, so joins switch to broadcast only when a side's
   measured size is under the threshold, shuffle partitions are coalesced
   and skewed join partitions are split;
+* responses that repeat a JSON key are read with its last value, not rejected;
 * UTC session time, so any timestamp text a user prints reads as UTC
   (library code itself never depends on the session zone).
 """
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quotelake import schemas
 
@@ -34,6 +35,21 @@ def read_layer(spark: SparkSession, path: str, layer: str, fmt: str = "parquet")
     return df.select(*schema.fieldNames())
 
 
+def streamed_path(bronze_path: str) -> str:
+    """Where streams keep the batches they add to the bronze history at ``bronze_path``.
+
+    Beside the history, not in it: every batch is a folder that a retry can
+    replace without touching what other writers appended.
+    """
+    return f"{bronze_path.rstrip('/')}_streamed"
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
+    """The whole bronze history: appended batches and streamed ones."""
+    streamed = read_layer(spark, streamed_path(bronze_path), "bronze", fmt)
+    return read_layer(spark, bronze_path, "bronze", fmt).unionByName(streamed)
+
+
 def write_layer(
     df: DataFrame,
     path: str,
@@ -83,6 +99,12 @@ def replace_silver_partitions(rows: DataFrame, path: str, fmt: str = "parquet")
     write_layer(rows, path, "silver", "overwrite", fmt, dynamic=True)
 
 
+def clear_partition(spark: SparkSession, folder: str, layer: str, fmt: str = "parquet") -> None:
+    """Overwrite one partition's folder of a layer with no rows."""
+    held = [f for f in schemas.LAYER_SCHEMAS[layer] if f.name not in schemas.LAYER_PARTITIONS[layer]]
+    spark.createDataFrame([], StructType(held)).write.mode("overwrite").format(fmt).save(folder)
+
+
 GOLD_TABLES = ("top_movers", "volatility", "alerts")
 
 

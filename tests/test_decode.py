@@ -148,3 +148,25 @@ def test_matches_plain_python_reading(spark, data_root, folder):
     counts = {r.outcome: r.responses for r in response_outcomes(responses).collect()}
     for outcome in set(o for o, _ in expected.values()):
         assert counts[outcome] == sum(1 for o, _ in expected.values() if o == outcome)
+
+
+QUOTE = '{"Global Quote": {"05. price": "2", "06. volume": %s, "10. change percent": %s}}'
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [  # Bodies are made up for the test.
+        (QUOTE % ("7.99999999999", '"1%%"'), (2.0, 7, 1.0)),
+        ("\n\t" + QUOTE % ("7", '"1"'), (2.0, 7, 1.0)),
+        (QUOTE % ("7", '"1%\\n"'), None),
+        (QUOTE % ("7", '"1"') + " oops", None),
+        (QUOTE % ("7", '"1"') + "{}", None),
+        (QUOTE % ("7", '"1"') + "}", None),
+        (QUOTE % ("7", '"1"') + ', "~end~"', None),
+        ('{"Global Quote": {"06. volume": 1, "06. volume": 3}}', (0.0, 3, 0.0)),
+    ],
+)
+def test_whole_body_must_be_one_object(spark, body, expected):
+    row = (1, 1, "AAAA", datetime(2025, 3, 10, tzinfo=timezone.utc), body)
+    rows = decode_responses(spark.createDataFrame([row], schemas.RESPONSES)).collect()
+    assert [(r.price, r.volume, r.change_percent) for r in rows] == ([expected] if expected else [])

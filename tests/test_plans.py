@@ -23,7 +23,7 @@ def test_no_python_in_plans(spark, sf001, query):
 
 def test_validation_is_pushed_to_the_scan(spark, sf001):
     text = plan_text(cleaning.validate_quotes(spark, sf001))
-    assert "PushedFilters" in text and "GreaterThan(price,0.0)" in text.replace(" ", "")
+    assert "PushedFilters" in text and "GreaterThanOrEqual(volume,0)" in text.replace(" ", "")
 
 
 def test_projection_prunes_columns(spark, sf001):
