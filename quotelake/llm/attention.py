@@ -23,7 +23,7 @@ BLOCK = 16
 CLASSES, SHARED = 1024, 64  # all classes, and those of them that rarer ids share
 SPLITS = 6  # two to this power groups
 WIDTH = 16
-WINDOWS = 512  # scored at once
+WINDOWS = 64  # scored at once; few enough to stay in the cache
 END = 0
 
 
@@ -66,13 +66,14 @@ class LanguageModel:
 
 def forward(t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray) -> tuple:
     """Log probability of each target group, and what the gradient needs."""
+    windows = windows.astype(np.intp)
     now = windows[:, BLOCK:]
-    query, key, value = t["query"][now], t["key"][windows], t["value"][windows]
+    query, key, value = t["query"].take(now, 0), t["key"].take(windows, 0), t["value"].take(windows, 0)
     weight = query @ key.transpose(0, 2, 1) + t["distance"]
     np.exp(weight - weight.max(axis=2, keepdims=True), out=weight)
     weight /= weight.sum(axis=2, keepdims=True)
     gathered = weight @ value
-    odds = t["next"][now]
+    odds = t["next"].take(now, 0)
     odds += gathered @ t["out"]
     picked = np.take_along_axis(odds, targets[..., None], 2)[..., 0]
     np.exp(odds, out=odds)  # log odds stay small, so no maximum is taken off first
@@ -117,7 +118,7 @@ def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = 40
     """Fit to texts given one after another. Without any, all ids are equally likely."""
     counts = np.bincount(ids, minlength=vocabulary).astype(float)
     order = np.argsort(-counts, kind="stable")
-    single = CLASSES - SHARED - 1
+    single = min(CLASSES - SHARED - 1, vocabulary)
     class_of = np.empty(vocabulary, np.int16)
     class_of[order[:single]] = np.arange(1, single + 1)
     class_of[order[single:]] = single + 1 + np.arange(vocabulary - single) % SHARED

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from quotelake.llm.text import score_texts
 
 RANKS = "byte_bpe_50k.tiktoken"
-MEMO = 400_000  # distinct pre-tokens a worker remembers before it starts afresh
+MEMO = 600_000  # distinct pre-tokens a worker remembers before it starts afresh
 MEMO_PAIRS = 200_000
 
 

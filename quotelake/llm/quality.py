@@ -33,7 +33,7 @@ FEATURES = 1 << 14
 TRAINING_ROWS = 8_000
 REPEATED = crc32(b"word repeats") % FEATURES
 SHAPE_LETTERS = 24  # of a word that its shape looks at
-MEMO = 500_000  # distinct words a worker remembers before it starts afresh
+MEMO = 150_000  # distinct words a worker remembers before it starts afresh
 
 
 def shape(word: str) -> str:

@@ -7,7 +7,7 @@ as a baseline, under smoothed word frequencies.
 
 Words that make up more than ``COMMON`` of the corpus are at most 1 / COMMON
 many, so their counts travel with the tasks. The other words of a document,
-about an eighth, are joined with the counts, where no word is frequent enough
+about a quarter, are joined with the counts, where no word is frequent enough
 to crowd a task.
 
 Texts are lower-cased from A to Z. Null and empty texts consist of their end
@@ -32,7 +32,7 @@ from quotelake.llm.attention import LanguageModel, train
 from quotelake.llm.bpe import vocabulary
 from quotelake.llm.text import checkpointed, score_texts, words
 
-COMMON = 1e-5
+COMMON = 2e-6
 TRAINING_ROWS = 3_000
 END = b""  # no word is empty
 
@@ -99,7 +99,7 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, ranks: bytes
                 rare: list[list[bytes]] = []
                 for text in texts:
                     tokens = [*words(text), END]
-                    found = [chance[t] for t in tokens if t in chance]
+                    found = [c for c in map(chance.get, tokens) if c is not None]
                     rare.append([t for t in tokens if t not in chance])
                     for column, value in zip(rows, (len(tokens), len(found), float(np.sum(found)), 0), strict=True):
                         column.append(value)

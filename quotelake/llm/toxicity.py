@@ -40,7 +40,7 @@ CONTEXT = 6  # words on either side of a hit
 QUOTES = frozenset("\"“”„«»‹›‘’'`")
 REPORTING = frozenset("said says wrote writes called quoted quote reported according sagte schrieb dijo escribió dit écrit".split())
 WORD_PART = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
-MEMO = 500_000  # distinct words a worker remembers before it starts afresh
+MEMO = 150_000  # distinct words a worker remembers before it starts afresh
 
 EXACT, NEAR, NONE = 2, 1, 0  # kinds of hit
 WEIGHT = {EXACT: 1.0, NEAR: 0.8}
