@@ -24,6 +24,7 @@ CLASSES, SHARED = 1024, 64  # all classes, and those of them that rarer ids shar
 SPLITS = 6  # two to this power groups
 WIDTH = 16
 WINDOWS = 64  # scored at once; few enough to stay in the cache
+STEEPEST = 60  # attention scores above it count as it, so that their exponentials stay finite
 END = 0
 
 
@@ -69,21 +70,29 @@ def forward(t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray)
     windows = windows.astype(np.intp)
     now = windows[:, BLOCK:]
     query, key, value = t["query"].take(now, 0), t["key"].take(windows, 0), t["value"].take(windows, 0)
-    weight = query @ key.transpose(0, 2, 1) + t["distance"]
-    np.exp(weight - weight.max(axis=2, keepdims=True), out=weight)
-    weight /= weight.sum(axis=2, keepdims=True)
+    weight = query @ key.transpose(0, 2, 1)
+    weight += t["distance"]
+    np.exp(np.minimum(weight, STEEPEST, out=weight), out=weight)
+    heed = np.maximum(row_sums(weight), 1e-30)[..., None]
     gathered = weight @ value
+    gathered /= heed
     odds = t["next"].take(now, 0)
     odds += gathered @ t["out"]
     picked = np.take_along_axis(odds, targets[..., None], 2)[..., 0]
     np.exp(odds, out=odds)  # log odds stay small, so no maximum is taken off first
-    total = odds.sum(axis=2)
-    return picked - np.log(total), odds, total, query, key, value, weight, gathered
+    total = row_sums(odds)
+    return picked - np.log(total), odds, total, query, key, value, weight, heed, gathered
+
+
+def row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, as a matrix product, which is faster for short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(x.shape[:-1])
 
 
 def gradients(t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean log probability of a batch's ``real`` targets by every table."""
-    _, odds, total, query, key, value, weight, gathered = forward(t, windows, targets)
+    _, odds, total, query, key, value, weight, heed, gathered = forward(t, windows, targets)
+    weight /= heed
     now, by_odds = windows[:, BLOCK:], -odds / total[..., None]
     hit = targets[..., None]
     np.put_along_axis(by_odds, hit, np.take_along_axis(by_odds, hit, 2) + 1, 2)

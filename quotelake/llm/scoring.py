@@ -18,11 +18,17 @@ token, of probability 1.
 
 from __future__ import annotations
 
+import base64
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from math import fsum, log10
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +41,10 @@ from quotelake.llm.text import checkpointed, score_texts, words
 COMMON = 2e-6
 TRAINING_ROWS = 3_000
 END = b""  # no word is empty
+# How the vocabulary's publisher splits text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BLANKS = 50_000
+LONG_BLANK = re.compile(rf"\s{{{BLANKS}}}")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -57,10 +67,28 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")).where("count > 0")
 
 
+@lru_cache(maxsize=1)
+def subword_library(ranks: bytes) -> tiktoken.Encoding:
+    """Built once in each worker from the content of a rank file."""
+    known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+    return tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+
+
 def subwords(texts: list[str | None], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the lower-cased texts one after another, and how many each has."""
-    found = vocabulary(ranks).encode([(t or "").encode("utf-8").lower().decode("utf-8") for t in texts])
-    return found.values.to_numpy(), np.diff(found.offsets.to_numpy())
+    """Ids of the lower-cased texts one after another, and how many each has.
+
+    The library's pattern engine fails on very long runs of white space; texts
+    with one go through the package's own encoder, which gives equal ids.
+    """
+    library, found = subword_library(ranks), []
+    for text in texts:
+        low = (text or "").encode("utf-8").lower().decode("utf-8")
+        if len(low) > BLANKS and LONG_BLANK.search(low):
+            found.append(vocabulary(ranks).encode([low])[0].as_py())
+        else:
+            found.append(library.encode_ordinary(low))
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
 
 def language_model(docs: DataFrame, ranks: bytes, limit: int = TRAINING_ROWS) -> LanguageModel:
@@ -74,7 +102,7 @@ def language_model(docs: DataFrame, ranks: bytes, limit: int = TRAINING_ROWS) ->
 
     rows = score_texts(sample, run, [T.StructField("ids", T.ArrayType(T.IntegerType()))]).toArrow().sort_by("doc_id")
     ids = rows.column("ids").combine_chunks()
-    size = max(vocabulary(ranks).ids) + 1
+    size = subword_library(ranks).max_token_value + 1
     return train(ids.flatten().to_numpy().astype(np.int64), ids.value_lengths().to_numpy().astype(np.int64), size)
 
 
@@ -88,7 +116,7 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, ranks: bytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, language = shared.value
-        chance = {word: np.log10(count + 1) - below for word, count in known.items()}
+        chance = {word: log10(count + 1) - below for word, count in known.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -101,7 +129,7 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, ranks: bytes
                     tokens = [*words(text), END]
                     found = [c for c in map(chance.get, tokens) if c is not None]
                     rare.append([t for t in tokens if t not in chance])
-                    for column, value in zip(rows, (len(tokens), len(found), float(np.sum(found)), 0), strict=True):
+                    for column, value in zip(rows, (len(tokens), len(found), fsum(found), 0), strict=True):
                         column.append(value)
                 rows[3] = scores.tolist()
                 kinds = pa.int64(), pa.int64(), pa.float64(), pa.float64()

@@ -180,6 +180,14 @@ def test_language_model_windows_score_each_token_once():
     assert np.allclose(model.scores(ids, lengths), alone, atol=1e-4)
 
 
+def test_subwords_of_odd_texts_equal_the_encoder():
+    ranks = bpe.read_ranks()
+    texts = ["It's  MAPLE 12", None, "", "\u00c9\u00a0\x1cx", " " * 1_000_000 + "end", "z" * 100_000]
+    ids, lengths = scoring.subwords(texts, ranks)
+    lower = [(t or "").encode().lower().decode() for t in texts]
+    assert np.split(ids, lengths.cumsum()[:-1])[4].size and [x.tolist() for x in np.split(ids, lengths.cumsum()[:-1])] == bpe.vocabulary(ranks).encode(lower).to_pylist()
+
+
 def test_word_baseline_equals_plain_counts(docs, none):
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     rows = {r.doc_id: r for r in scoring.trained_scores(docs.union(docs.where("doc_id = 60")), ~held_out, bpe.read_ranks()).collect()}
