@@ -3,7 +3,7 @@ scores, and the enriched rows themselves."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +126,12 @@ def quality_score_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows per stored partition, that is per ingestion date and ticker."""
+    """Silver rows per stored partition, that is per ingestion date and ticker.
+
+    Silver has one row per clean quote, so the rolling work is left out.
+    """
     return (
-        inputs.silver(spark, tables_dir)
+        cleaning.clean(inputs.bronze(spark, tables_dir))
         .groupBy("ingestion_date", "symbol")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -141,8 +144,8 @@ def silver_between(bronze: DataFrame, first: date, last: date) -> DataFrame:
     row in range and are dropped before the rolling work; history before
     ``first`` is kept so that no frame is shortened.
     """
-    day_after = F.date_add(F.lit(last), 1)
-    upto = bronze.where(utc_date(F.col("timestamp")) < day_after)
+    end = datetime.combine(last + timedelta(days=1), time.min, timezone.utc)
+    upto = bronze.where(F.col("timestamp") < F.lit(end))  # a plain comparison reaches the scan
     silver = enrich(cleaning.clean(upto))
     fetched = utc_date(F.col("timestamp"))
     return silver.where((fetched >= F.lit(first)) & (fetched <= F.lit(last)))
