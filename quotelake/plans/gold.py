@@ -28,15 +28,17 @@ SELECT symbol, price, change_percent, volume, ma_1hr, volatility, "timestamp" FR
   FROM ({SILVER_QUOTES_SQL}) WHERE "timestamp" <= {_AS_OF_SQL}) WHERE rn = 1
 """
 
-_MOVEMENT_SQL = """CASE WHEN change_percent > 2 THEN 'Strong Gainer' WHEN change_percent > 0 THEN 'Gainer'
+MOVEMENT_TYPE_SQL = """CASE WHEN change_percent > 2 THEN 'Strong Gainer' WHEN change_percent > 0 THEN 'Gainer'
        WHEN change_percent < -2 THEN 'Strong Loser' WHEN change_percent < 0 THEN 'Loser'
        ELSE 'Neutral' END"""
 
-_ALERT_SQL = """CASE WHEN change_percent > 3 THEN 'SPIKE' WHEN change_percent < -3 THEN 'DROP'
+ALERT_TYPE_SQL = """CASE WHEN change_percent > 3 THEN 'SPIKE' WHEN change_percent < -3 THEN 'DROP'
        WHEN volatility > 5 THEN 'HIGH_VOLATILITY' ELSE 'NORMAL' END"""
 
+ALERT_RULE_SQL = "(abs(change_percent) > 3 OR volatility > 5)"
+
 TOP_MOVERS_SQL = f"""
-SELECT *, {_MOVEMENT_SQL} AS movement_type FROM ({LATEST_QUOTES_SQL})
+SELECT *, {MOVEMENT_TYPE_SQL} AS movement_type FROM ({LATEST_QUOTES_SQL})
 """
 
 MOVERS_RANKED_SQL = f"""
@@ -56,7 +58,7 @@ FROM ({LATEST_QUOTES_SQL}) WHERE volatility IS NOT NULL
 """
 
 PRICE_ALERTS_SQL = f"""
-SELECT *, {_ALERT_SQL} AS alert_type, {_ALERT_TIME_SQL} AS alert_timestamp
+SELECT *, {ALERT_TYPE_SQL} AS alert_type, {_ALERT_TIME_SQL} AS alert_timestamp
 FROM ({LATEST_QUOTES_SQL}) WHERE abs(change_percent) > 3 OR volatility > 5
 """
 
@@ -76,9 +78,9 @@ SELECT alert_type, count(*) AS alerts FROM ({PRICE_ALERTS_SQL}) GROUP BY alert_t
 """
 
 GOLD_ROWS_SQL = f"""
-SELECT *, {_MOVEMENT_SQL} AS movement_type,
+SELECT *, {MOVEMENT_TYPE_SQL} AS movement_type,
        CASE WHEN volatility IS NOT NULL THEN round(volatility, 2) END AS volatility_pct,
-       CASE WHEN abs(change_percent) > 3 OR volatility > 5 THEN {_ALERT_SQL} END AS alert_type,
+       CASE WHEN abs(change_percent) > 3 OR volatility > 5 THEN {ALERT_TYPE_SQL} END AS alert_type,
        CASE WHEN abs(change_percent) > 3 OR volatility > 5 THEN {_ALERT_TIME_SQL} END AS alert_timestamp
 FROM ({LATEST_QUOTES_SQL})
 """

@@ -6,7 +6,7 @@ the same tables returns the same rows; pass your own to run live.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 # Run clock of an ingestion batch (stamped as its ingestion time).
 RUN_CLOCK = datetime(2025, 4, 5, 0, 0, 0, tzinfo=timezone.utc)
@@ -27,3 +27,10 @@ WATCHLIST_ID = 7
 RECENT_ROWS = 20
 # Rounded-volatility threshold of the gold summary.
 HIGH_VOLATILITY = 3.0
+# How long after a signal its outcome is taken.
+HORIZON = timedelta(hours=24)
+# Ingestion times between which silver revisions are listed.
+REVISED_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)
+REVISED_TO = datetime(2025, 3, 18, tzinfo=timezone.utc)
+# From when on a correction repairs stored silver.
+REPAIR_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)

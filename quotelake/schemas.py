@@ -137,6 +137,58 @@ ALERTS = T.StructType(
     ]
 )
 
+PRICE_BARS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("bar_minutes", T.IntegerType()),
+        T.StructField("bar_start", T.TimestampType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("quotes", T.LongType()),
+    ]
+)
+
+ALERT_EPISODES = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("alert_type", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("quotes", T.LongType()),
+        T.StructField("peak_change", T.DoubleType()),
+        T.StructField("peak_volatility", T.DoubleType()),
+        T.StructField("is_open", T.BooleanType()),
+    ]
+)
+
+BOARD = T.StructType(
+    [
+        T.StructField("watchlist_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("change_percent", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("price_text", T.StringType()),
+        T.StructField("change_text", T.StringType()),
+        T.StructField("signed_change_text", T.StringType()),
+        T.StructField("volume_text", T.StringType()),
+    ]
+)
+
+COVERAGE = T.StructType(
+    [
+        T.StructField("watchlist_id", T.LongType()),
+        T.StructField("entries", T.LongType()),
+        T.StructField("quoted", T.LongType()),
+        T.StructField("as_of", T.StringType()),
+    ]
+)
+
 # Stored layer tables: schema and partition columns of each.
 LAYER_SCHEMAS = {
     "bronze": BRONZE,
@@ -144,6 +196,10 @@ LAYER_SCHEMAS = {
     "top_movers": TOP_MOVERS,
     "volatility": VOLATILITY_LEADERS,
     "alerts": ALERTS,
+    "price_bars": PRICE_BARS,
+    "alert_episodes": ALERT_EPISODES,
+    "board": BOARD,
+    "coverage": COVERAGE,
 }
 LAYER_PARTITIONS = {
     "bronze": ["ingestion_date"],
@@ -151,6 +207,10 @@ LAYER_PARTITIONS = {
     "top_movers": [],
     "volatility": [],
     "alerts": [],
+    "price_bars": ["bar_minutes"],
+    "alert_episodes": [],
+    "board": [],
+    "coverage": [],
 }
 
 # The input tables a deployment lands, by name.

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
@@ -32,7 +33,9 @@ def read_layer(spark: SparkSession, path: str, layer: str, fmt: str = "parquet")
         if "PATH_NOT_FOUND" not in str(error):
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    # A partition folder cannot tell an empty ticker from a missing one, and every quote has a ticker.
+    named = {c: F.coalesce(c, F.lit("")) for c in schemas.LAYER_PARTITIONS[layer] if c == "symbol"}
+    return df.withColumns(named).select(*schema.fieldNames())
 
 
 def streamed_path(bronze_path: str) -> str:
