@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -167,9 +168,6 @@ class Vocabulary:
         ends = np.cumsum([0, *map(len, out)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
     """A rank file (base64 token and rank on each line) from ``folder``, by default ``$TOKENIZER_DIR``."""
@@ -188,14 +186,35 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     return score_texts(docs, lambda texts: [vocabulary(ranks).encode(texts)], [T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
 
+@lru_cache(maxsize=2)
+def token_table(ranks: bytes) -> pa.BinaryArray:
+    """Each token's bytes at the place of its id; null where no token has the id."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def joined_tokens(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes of each list of ids.
+
+    The tokens of all lists are gathered one after another, so a list's bytes
+    already lie together and only the places where lists end are needed.
+    """
+    pieces = tokens.take(ids.flatten())
+    if pieces.null_count:
+        raise ValueError("an id has no token")
+    ends = np.append(0, pc.binary_length(pieces).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64))
+    lists = np.append(0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64))
+    places = pa.py_buffer(ends[lists].astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, places, pieces.buffers()[2] or pa.py_buffer(b"")])
+
+
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """All columns of ``encoded`` and ``decoded``, the bytes that its ``ids`` stand for; null ids give no bytes."""
     at = encoded.columns.index("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(ranks)
         for batch in batches:
-            decoded = pa.array([words.decode(ids or []) for ids in batch.column(at).to_pylist()], pa.binary())
+            decoded = joined_tokens(batch.column(at), token_table(ranks))
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))

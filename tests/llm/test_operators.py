@@ -5,6 +5,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -205,3 +206,13 @@ def test_pipeline_stages_keep_columns(spark, sf001):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "quality", "near duplicates", "source mix", "token ids"]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents, sf001).columns == documents.columns
+
+
+def test_token_bytes_of_null_empty_and_sliced_lists():
+    tokens = pa.array([b"a", b"bc", None, b""], pa.binary())
+    ids = pa.array([[0], [0, 1, 1], None, [], [3, 1]], pa.list_(pa.int32()))
+    assert bpe.joined_tokens(ids, tokens).to_pylist() == [b"a", b"abcbc", b"", b"", b"bc"]
+    assert bpe.joined_tokens(ids.slice(1, 3), tokens).to_pylist() == [b"abcbc", b"", b""]
+    assert bpe.joined_tokens(ids.slice(2, 2), tokens).to_pylist() == [b"", b""]
+    with pytest.raises(ValueError):
+        bpe.joined_tokens(pa.array([[2]], pa.list_(pa.int32())), tokens)
