@@ -15,7 +15,8 @@ counts exactly once, as does its end.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -24,6 +25,8 @@ CLASSES, SHARED = 1024, 64  # all classes, and those of them that rarer ids shar
 SPLITS = 6  # two to this power groups
 WIDTH = 16
 WINDOWS = 64  # scored at once; few enough to stay in the cache
+TRAINED = 256  # windows whose gradient is taken at once
+STEPS, RATE, KEEP = 32, 0.15, 0.95  # of the fit
 STEEPEST = 60  # attention scores above it count as it, so that their exponentials stay finite
 END = 0
 
@@ -89,25 +92,49 @@ def row_sums(x: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(x.shape[:-1])
 
 
-def gradients(t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-    """The gradient of the mean log probability of a batch's ``real`` targets by every table."""
+def gradients(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The gradient of the log probability of all tokens by every table, and last the number of tokens, in one vector.
+
+    Vectors of different texts add up to that of all of them.
+    """
+    slopes, tokens = {name: np.zeros(table.shape) for name, table in model.tables.items()}, 0
+    targets, windows, _ = model.windows(ids, lengths)
+    for at in range(0, len(targets), TRAINED):
+        part = slice(at, at + TRAINED)
+        real = targets[part] >= 0
+        tokens += real.sum()
+        add_slopes(slopes, model.tables, windows[part], model.group_of[targets[part]], real.astype(np.float32))
+    return np.concatenate([*(slope.ravel() for slope in slopes.values()), [tokens]])
+
+
+def add_slopes(slopes: dict[str, np.ndarray], t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
+    """Add the gradient of a few windows' ``real`` targets."""
     _, odds, total, query, key, value, weight, heed, gathered = forward(t, windows, targets)
     weight /= heed
-    now, by_odds = windows[:, BLOCK:], -odds / total[..., None]
-    hit = targets[..., None]
-    np.put_along_axis(by_odds, hit, np.take_along_axis(by_odds, hit, 2) + 1, 2)
-    by_odds *= real[..., None] / real.sum()
-    by_gathered = by_odds @ t["out"].T
-    by_weight = by_gathered @ value.transpose(0, 2, 1)
-    by_score = weight * (by_weight - (by_weight * weight).sum(axis=2, keepdims=True))
-    slopes = {name: np.zeros_like(table) for name, table in t.items()}
-    np.add.at(slopes["next"], now, by_odds)
-    np.add.at(slopes["query"], now, by_score @ key)
-    np.add.at(slopes["key"], windows, by_score.transpose(0, 2, 1) @ query)
-    np.add.at(slopes["value"], windows, weight.transpose(0, 2, 1) @ by_gathered)
-    slopes["out"] = np.tensordot(gathered, by_odds, ((0, 1), (0, 1)))
-    slopes["distance"] = by_score.sum(axis=0)
-    return slopes
+    now = windows[:, BLOCK:]
+    odds *= (-real / total)[..., None]
+    by_odds = odds.reshape(-1, odds.shape[-1])
+    by_odds[np.arange(len(by_odds)), targets.ravel()] += real.ravel()
+    by_gathered = (by_odds @ t["out"].T).reshape(gathered.shape)
+    by_score = by_gathered @ value.transpose(0, 2, 1)
+    by_score -= (by_gathered * gathered).sum(axis=2, keepdims=True)
+    by_score *= weight
+    add_rows(now, by_odds, slopes["next"])
+    add_rows(now, by_score @ key, slopes["query"])
+    both = np.concatenate([by_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ by_gathered], axis=2)
+    add_rows(windows, both, slopes["key"], slopes["value"])
+    slopes["out"] += gathered.reshape(-1, gathered.shape[-1]).T @ by_odds
+    slopes["distance"] += by_score.sum(axis=0)
+
+
+def add_rows(classes: np.ndarray, rows: np.ndarray, *tables: np.ndarray) -> None:
+    """Add each row to its class's row of the tables, which share the columns; sorted first, which is faster than one by one."""
+    order = np.argsort(classes, axis=None, kind="stable")
+    sorted_classes = classes.ravel()[order]
+    first = np.flatnonzero(np.diff(sorted_classes, prepend=-1))
+    sums = np.add.reduceat(rows.reshape(len(order), -1).take(order, 0), first, axis=0)
+    for table, part in zip(tables, np.split(sums, len(tables), axis=1), strict=True):
+        table[sorted_classes[first]] += part
 
 
 def grouped(profiles: np.ndarray, splits: int) -> np.ndarray:
@@ -123,9 +150,9 @@ def grouped(profiles: np.ndarray, splits: int) -> np.ndarray:
     return out
 
 
-def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = 400, batch: int = 256, rate: float = 0.02, seed: int = 0) -> LanguageModel:
-    """Fit to texts given one after another. Without any, all ids are equally likely."""
-    counts = np.bincount(ids, minlength=vocabulary).astype(float)
+def with_classes(counts: np.ndarray) -> LanguageModel:
+    """A model that knows only the classes, from how often each id occurs. Without any texts, all ids are equally likely."""
+    vocabulary = len(counts)
     order = np.argsort(-counts, kind="stable")
     single = min(CLASSES - SHARED - 1, vocabulary)
     class_of = np.empty(vocabulary, np.int16)
@@ -133,23 +160,31 @@ def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = 40
     class_of[order[single:]] = single + 1 + np.arange(vocabulary - single) % SHARED
     smooth = counts + 0.01
     within = np.log(smooth / np.bincount(class_of, smooth, CLASSES)[class_of]).astype(np.float32)
+    return LanguageModel(class_of, within, np.zeros(0), np.zeros(0), {})
 
-    rng = np.random.default_rng(seed)
-    model = LanguageModel(class_of, within, np.zeros(0), np.zeros(0), {})
+
+def class_pairs(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often each class follows each: counts at ``CLASSES`` times the first plus the second."""
     targets, windows, _ = model.windows(ids, lengths)
-    real, now = targets >= 0, windows[:, BLOCK:]
-    pairs = np.bincount(now[real].astype(int) * CLASSES + targets[real], minlength=CLASSES**2).reshape(CLASSES, -1).astype(float)
+    real = targets >= 0
+    return np.bincount(windows[:, BLOCK:][real].astype(int) * CLASSES + targets[real], minlength=CLASSES**2)
+
+
+def with_tables(model: LanguageModel, pairs: np.ndarray, seed: int = 0) -> LanguageModel:
+    """``model`` with groups and tables from the class pairs; its attention is still to be fitted."""
+    pairs = pairs.reshape(CLASSES, -1).astype(float)
     places = np.sqrt(np.hstack([pairs.T, pairs]) / (np.hstack([pairs.T, pairs]).sum(axis=1, keepdims=True) + 1))
-    model.group_of = grouped(places, SPLITS)
-    belongs = np.eye(1 << SPLITS)[model.group_of]
+    group_of = grouped(places, SPLITS)
+    belongs = np.eye(1 << SPLITS)[group_of]
     share = (pairs.sum(axis=0) + 0.1) / (pairs.sum() + 0.1 * CLASSES)
     by_group = pairs @ belongs
-    prior = share / (share @ belongs)[model.group_of]
-    model.member = np.log((pairs + 4 * prior) / (by_group[:, model.group_of] + 4)).astype(np.float32)
+    prior = share / (share @ belongs)[group_of]
+    member = np.log((pairs + 4 * prior) / (by_group[:, group_of] + 4)).astype(np.float32)
 
+    rng = np.random.default_rng(seed)
     small = [rng.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32) for _ in range(3)]
     ahead = np.arange(2 * BLOCK) > BLOCK + np.arange(BLOCK)[:, None]
-    tables = model.tables = {
+    tables = {
         "query": small[0],
         "key": small[1],
         "value": small[2],
@@ -157,13 +192,26 @@ def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = 40
         "distance": np.where(ahead, -1e4, 0).astype(np.float32),
         "next": np.log((by_group + 5 * (share @ belongs)) / (by_group.sum(axis=1, keepdims=True) + 5)).astype(np.float32),
     }
-    mean, square = ({name: np.zeros_like(table) for name, table in tables.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(windows) else 1):
-        chosen = rng.integers(0, len(windows), batch)
-        slopes = gradients(tables, windows[chosen], model.group_of[targets[chosen]], real[chosen])
-        for name, slope in slopes.items():  # Adam, with a falling rate
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope**2 - square[name])
-            move = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-            tables[name] += (rate * (1 - step / (steps + 1)) * move).astype(np.float32)
-    return model
+    return LanguageModel(model.class_of, model.within, group_of, member, tables)
+
+
+def fit(model: LanguageModel, summed: Callable[[LanguageModel, int], np.ndarray], steps: int = STEPS, rate: float = RATE) -> LanguageModel:
+    """Fit the tables; ``summed`` gives the sum of ``gradients`` over the texts of a step, counted from 0."""
+    tables = {name: table.copy() for name, table in model.tables.items()}
+    ends = np.cumsum([table.size for table in tables.values()])
+    mean = square = np.zeros(ends[-1])
+    for step in range(1, steps + 1):
+        vector = summed(replace(model, tables=tables), step - 1)
+        slope = vector[:-1] / max(vector[-1], 1)
+        mean, square = 0.9 * mean + 0.1 * slope, KEEP * square + (1 - KEEP) * slope**2  # Adam, with a falling rate
+        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - KEEP**step)) + 1e-8)
+        move *= rate * (1 - step / (steps + 1))
+        tables = {name: table + part.reshape(table.shape).astype(np.float32) for (name, table), part in zip(tables.items(), np.split(move, ends[:-1]), strict=True)}
+    return replace(model, tables=tables)
+
+
+def train(ids: np.ndarray, lengths: np.ndarray, vocabulary: int, steps: int = STEPS) -> LanguageModel:
+    """Fit to texts in memory, given one after another; every step takes all of them."""
+    model = with_classes(np.bincount(ids, minlength=vocabulary))
+    model = with_tables(model, class_pairs(model, ids, lengths))
+    return fit(model, lambda model, step: gradients(model, ids, lengths), steps)

@@ -181,6 +181,36 @@ def test_language_model_windows_score_each_token_once():
     assert np.allclose(model.scores(ids, lengths), alone, atol=1e-4)
 
 
+def test_language_model_learns_from_every_training_document(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "STEP_IDS", 1)  # as in a large corpus, where each document has its own step
+    ranks = bpe.read_ranks()
+    table = spark.createDataFrame([(i, " maple" * 9 + (" orbit" if i == 4321 else "")) for i in range(5000)] + [(5000, None)], "doc_id long, text string")
+    rows = scoring.encoded(table, F.col("doc_id") != 7, ranks).where("learned").cache()
+    taken = []
+    plain = scoring.summed_gradients
+    monkeypatch.setattr(scoring, "summed_gradients", lambda *a: taken.append(plain(*a)) or taken[-1])
+    model = scoring.language_model(rows, scoring.subword_library(ranks).max_token_value + 1)
+    assert sum(slopes[-1] for slopes in taken) == 4999 * 10 + 1 + 1  # every token and end of text once
+    maple, orbit = (scoring.subwords([w], ranks)[0][0] for w in (" maple", " orbit"))
+    assert (model.class_of[maple], model.class_of[orbit]) == (1, 2)  # the two ids that occur
+
+
+def test_summed_gradients_are_those_of_the_whole():
+    lengths = np.array([40, 0, 17, 300])
+    ids = RNG.integers(0, 30, lengths.sum())
+    model = attention.train(ids, lengths, 30, steps=2)
+    parts = [attention.gradients(model, part, np.array([len(part)])) for part in np.split(ids, lengths.cumsum()[:-1])]
+    whole = attention.gradients(model, ids, lengths)
+    assert np.allclose(sum(parts), whole, atol=1e-3) and whole[-1] == lengths.sum() + 4
+    table, up = model.tables["out"], 1e-2
+    chance = []
+    for change in (up, -up):
+        model.tables["out"] = table + np.float32(change) * (np.arange(table.size).reshape(table.shape) == 5)
+        chance.append(model.scores(ids, lengths).sum() * np.log(10))
+    before = sum(t.size for name, t in list(model.tables.items())[:3])
+    assert (chance[0] - chance[1]) / (2 * up) == pytest.approx(whole[before + 5], abs=0.05)
+
+
 def test_subwords_of_odd_texts_equal_the_encoder():
     ranks = bpe.read_ranks()
     texts = ["It's  MAPLE 12", None, "", "\u00c9\u00a0\x1cx", " " * 1_000_000 + "end", "z" * 100_000]
