@@ -216,6 +216,13 @@ def cover(held: list[list[str]]) -> list[tuple[str, bool]]:
     return sorted((t.rstrip(" "), not t.endswith(" ")) for t in chosen)
 
 
+def with_forms(terms: list[tuple[str, bool]], counts: dict[str, tuple[int, int]]) -> list[tuple[str, bool]]:
+    """``terms`` and, beside each stem, the counted words that begin with it, so that their misspellings match too."""
+    found = {term for term, is_stem in terms if is_stem}
+    forms = {(t[:-1], False) for t in counts if t.endswith(" ") and any(t[:k] in found for k in range(MIN_STEM, len(t)))}
+    return sorted(forms.union(terms))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 50) -> tuple[float, float]:
     """Slope and bias by Newton's method, with a small ridge that keeps separable data finite."""
     x1, w = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
@@ -258,7 +265,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable=None, limit: int = TRAINING
         return ToxicityModel([])
     known = frozenset(candidates(counts, toxic_docs))
     held = score_texts(examples.where("label = 1"), lambda texts: [[sorted(known & stems(t)) for t in texts]], [T.StructField("terms", T.ArrayType(T.StringType()))], keys=("label",))
-    model = ToxicityModel(cover([r.terms for r in held.collect()]))
+    model = ToxicityModel(with_forms(cover([r.terms for r in held.collect()]), counts))
     seen = score_texts(examples, lambda texts: [list(map(model.hits, texts))], [T.StructField("hits", T.DoubleType())], keys=("label",)).toPandas()
     slope, bias = fit_logistic(np.log1p(seen["hits"].to_numpy()), (seen["label"] == 1).to_numpy(dtype=float))
     return ToxicityModel(model.terms, max(slope, 0.0), bias)

@@ -101,6 +101,15 @@ def test_toxicity_learns_held_out_labels(spark, none):
     assert toxicity.learn(none, labels).scores(["snarlbat", None]) == pytest.approx([0, 0], abs=1e-9)
 
 
+def test_misspelled_forms_of_a_toxic_stem(spark):
+    rows = [(i, prose(30) + (" worthless", " worthlessness", "", "")[i % 4], "s", 0.0) for i in range(400)]
+    table = spark.createDataFrame(rows, DOCS)
+    model = toxicity.learn(table, table.select("doc_id", (F.col("doc_id") % 4 < 2).cast("int").alias("toxic")))
+    assert ("worthless", True) in model.terms
+    stem, near, longer, clean = model.scores([prose(9) + end for end in (" worthlessly", " worthles", " worthlesness", "")])
+    assert min(stem, near, longer) > 0.5 > clean
+
+
 def test_quality_grades_held_out_texts(spark, none):
     rows = [(i, " ".join(w + "%%" * (i % 3 == 0) + "!" * (i % 3 == 1) for w in prose(30).split()), "s", 0.0) for i in range(300)]
     table = spark.createDataFrame(rows, DOCS)
