@@ -22,10 +22,11 @@ def few_copies(vectors: DataFrame, keep: int) -> DataFrame:
     """``vectors`` with only the ``keep`` smallest ids of each set of equal ones.
 
     Ties go to smaller ids, so the other copies can never be among a query's
-    first ``keep`` - 1 results.
+    first ``keep`` - 1 results. Of repeated rows one is kept.
     """
     order = Window.partitionBy("embedding").orderBy("vec_id")
-    return vectors.withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= keep).drop("copy")
+    numbered = vectors.withColumns({"copy": F.dense_rank().over(order), "before": F.lag("vec_id").over(order)})
+    return numbered.where((F.col("copy") <= keep) & ~F.col("vec_id").eqNullSafe(F.col("before"))).drop("copy", "before")
 
 
 def search_blocks(candidates: DataFrame, queries: DataFrame, keys: list[str], search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -139,6 +139,13 @@ def test_inner_products_equal_brute_force(vectors):
     assert {tuple(r) for r in found.where("query_id <> 950").collect()} == expected
 
 
+def test_repeated_rows_take_no_places(spark):
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in [0] * 9 + [1] * 9 + [2, 3]], "vec_id long, embedding array<float>")
+    products = inner_product.top_products(table, F.col("vec_id") == 0, k=3, scale=256)
+    near = cross_polytope.nearest_neighbours(table, F.col("vec_id") == 0, k=3)
+    assert sorted(r.vec_id for r in products.collect()) == sorted(r.vec_id for r in near.collect()) == [1, 2, 3]
+
+
 def test_neighbours_reach_recall(vectors):
     table, rows = vectors
     ids, points = np.array([r[0] for r in rows[:630]]), np.array([r[1] for r in rows[:630]], np.float32).astype(float)
