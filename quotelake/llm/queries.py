@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import bpe, cross_polytope, inner_product, mixing, quality, scoring, simhash, toxicity, urls, warc
+from quotelake.llm import bpe, collocations, cross_polytope, inner_product, lexical_search, mixing, packing, quality, scoring, simhash, toxicity, urls, warc
 from quotelake.llm.text import checkpointed, in_fold, table
 from quotelake.session import remove_scratch, scratch_folder
 
@@ -109,3 +109,27 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scores = scoring.trained_scores(table(spark, tables_dir, "documents"), ~held_out, bpe.read_ranks())
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked items."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every part of every document lies in training sequences of 1024 tokens."""
+    packed = packing.pack(table(spark, tables_dir, "documents"), bpe.read_ranks(), length=1024)
+    return packed.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        F.col("length").cast("long").alias("length"),
+        F.expr("crc32(substring(ids, 4 * at + 1, 4 * length))").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.col("at").cast("long").alias("offset"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together most, for each language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), longest=3, least=10, absorbed=50, limit=2000)

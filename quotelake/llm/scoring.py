@@ -79,19 +79,21 @@ def subword_library(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("subwords", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
 
 
-def subwords(texts: list[str | None], ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the lower-cased texts one after another, and how many each has.
+def subwords(texts: list[str | None], ranks: bytes, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the texts, ``lower``-cased if asked, one after another, and how many each has.
 
     The library's pattern engine fails on very long runs of white space; texts
     with one go through the package's own encoder, which gives equal ids.
     """
     library, found = subword_library(ranks), []
     for text in texts:
-        low = (text or "").encode("utf-8").lower().decode("utf-8")
-        if len(low) > BLANKS and LONG_BLANK.search(low):
-            found.append(vocabulary(ranks).encode([low])[0].as_py())
+        text = text or ""
+        if lower:
+            text = text.encode("utf-8").lower().decode("utf-8")
+        if len(text) > BLANKS and LONG_BLANK.search(text):
+            found.append(vocabulary(ranks).encode([text])[0].as_py())
         else:
-            found.append(library.encode_ordinary(low))
+            found.append(library.encode_ordinary(text))
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
