@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.text import checkpointed
 
 CHUNK = 2_000_000  # words of a graph, about; a longer text has one of its own
-TASK_BYTES = 12_000_000  # of text whose phrases one task sums, about
-MOST_TASKS = 20_000
-SHARES = 16  # of the phrases, for each of those tasks
+SHARES = 8192  # of the phrases; each graph sends one row for every share, whatever the size of the corpus
+TASK_BYTES = 6_000_000  # of text whose phrases one task sums, about, while there are shares enough
 END = b"\xff"  # marks the end of a piece; no UTF-8 text holds this byte
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else 255 if chr(b) in ".,;:!?\n\v\f\r" else b for b in range(256))
 
@@ -81,7 +80,7 @@ class Graph:
             yield words[full], flow[full]
 
 
-def counted(docs: DataFrame, longest: int, shares: int) -> DataFrame:
+def counted(docs: DataFrame, longest: int) -> DataFrame:
     """``share``, ``lang``, ``phrases`` (a line each) and ``counts`` of every task's graphs; a phrase has the same share everywhere."""
 
     def packed(lang: str, graph: Graph) -> Iterator[pa.RecordBatch]:
@@ -89,7 +88,7 @@ def counted(docs: DataFrame, longest: int, shares: int) -> DataFrame:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, graph.numbers), np.uint64, len(graph.numbers))
         for numbers, counts in graph.phrases(longest):
             mixed = reduce(lambda h, n: (h * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[n], numbers.T, np.uint64(0))
-            share = ((mixed ^ mixed >> np.uint64(32)) % np.uint64(shares)).astype(np.int64)
+            share = ((mixed ^ mixed >> np.uint64(32)) % np.uint64(SHARES)).astype(np.int64)
             order = np.argsort(share, kind="stable")
             lines = pc.binary_join_element_wise(*(words.take(pa.array(n[order])) for n in numbers.T), b" ")
             found, first = np.unique(share[order], return_index=True)
@@ -124,8 +123,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     The phrase of no words stands for all words of a language.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    tasks = min(size // TASK_BYTES + 1, MOST_TASKS)
-    rows = counted(docs, longest, tasks * SHARES).repartition(tasks, "share")
+    rows = counted(docs, longest).repartition(min(size // TASK_BYTES + 1, SHARES // 4), "share")
     each = rows.select("share", "lang", F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("count"))))
     sums = each.groupBy("share", "lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("phrase") == ""))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
