@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas
 from quotelake.functions.classify import quality_score, volatility_percent
 from quotelake.operators.clean import clean
-from quotelake.operators.rolling import DEFAULT_BLOCK_ROWS, DEFAULT_BUCKET_SECONDS, trailing_frames
+from quotelake.operators.rolling import trailing_frames
 
 
 def rolling_indicators(
@@ -24,13 +24,13 @@ def rolling_indicators(
     short: int = 5,
     medium: int = 15,
     long: int = 60,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    sized_by: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add the five rolling columns to deduplicated quotes.
 
     All five share one window specification, so Spark computes them in one
-    pass over each block.
+    pass. ``sized_by`` and ``slices`` are those of ``trailing_frames``.
     """
     frames = {
         "ma_5min": (short, lambda w: F.avg("price").over(w)),
@@ -39,7 +39,7 @@ def rolling_indicators(
         "volume_avg_1hr": (long, lambda w: F.avg("volume").over(w)),
         "price_stddev_1hr": (long, lambda w: F.stddev_samp("price").over(w)),
     }
-    return trailing_frames(quotes, frames, block_rows=block_rows, bucket_seconds=bucket_seconds)
+    return trailing_frames(quotes, frames, sized_by, slices=slices)
 
 
 def with_volatility(df: DataFrame) -> DataFrame:
@@ -60,19 +60,18 @@ def enrich(
     medium: int = 15,
     long: int = 60,
     ceiling: float = 50,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    sized_by: DataFrame | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Deduplicated bronze rows to silver rows, in the silver column order."""
-    rolled = rolling_indicators(deduped, short, medium, long, block_rows, bucket_seconds)
+    rolled = rolling_indicators(deduped, short, medium, long, sized_by, slices)
     return with_quality_score(with_volatility(rolled), ceiling).select(*schemas.SILVER_COLUMNS)
 
 
 def build_silver(
     bronze: DataFrame,
     finite_only: bool = False,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Validate, deduplicate and enrich the whole bronze history."""
-    return enrich(clean(bronze, finite_only), block_rows=block_rows, bucket_seconds=bucket_seconds)
+    return enrich(clean(bronze, finite_only), sized_by=bronze, slices=slices)

@@ -5,36 +5,28 @@ by timestamp" is a window function, but ``Window.partitionBy("symbol")``
 sends every row of a ticker to one task: with one ticker holding a third of
 the history, a third of the table would be sorted and scanned by one core.
 
-Instead each row gets its 0-based position within its ticker, computed in
-parallel:
-
-1. rows are numbered within ``(symbol, time bucket)``; a bucket is a fixed
-   span of seconds, so one ticker's history is spread over many groups;
-2. the count of each ``(symbol, bucket)`` group is summed over earlier
-   buckets of the same ticker (one narrow row per group; a busy ticker has
-   far fewer groups than rows, and the groups of one ticker are bounded by
-   its time span over the bucket width);
-3. position = earlier buckets' rows + number within the bucket.
-
-Positions are then cut into blocks of ``block_rows``. A row also goes, as
-read-only context, to the next block when it is among the last ``lookback``
-rows of its block. Windows run per ``(symbol, block)`` over at most
-``block_rows + lookback`` rows, and each row is kept only in its own block.
-The result equals the single-partition window row for row, including the
-order in which each frame's values are added.
+So tickers that hold more than their share of the rows are cut into slices of
+time, and windows run per ``(symbol, slice)``. Only a slice's first rows then
+lack some of their predecessors. Their frames are computed from the slices'
+edges alone: the first and last rows of every slice, in order, hold all rows
+that such a frame can reach. There are never more slices than a small multiple
+of the shuffle partitions, so the edges stay few however long the history is.
+All rows are shuffled once, and both parts read that shuffle. The result equals
+the single-partition window row for row, including the order in which each
+frame's values are added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows per block: small enough that a ticker holding a large share of the
-# table spreads over many tasks, large enough that the 59-row overlap stays a
-# small fraction (about 1%).
-DEFAULT_BLOCK_ROWS = 5_000
+# Slices for each shuffle partition, so that uneven ones even out.
+SLICES_PER_PARTITION = 4
 # Width of the time buckets used to number a ticker's rows in parallel: one
 # ticker's quotes within one bucket are numbered by one task.
 DEFAULT_BUCKET_SECONDS = 60
@@ -68,39 +60,60 @@ def with_positions(
     )
 
 
+def busy_spans(rows: DataFrame, key: str, order: str, slices: int) -> list[tuple]:
+    """Keys with more than one in ``slices`` of the ``rows``: key, first instant and width of a slice, both in microseconds.
+
+    At most ``slices`` keys can qualify, so no more reach the driver.
+    """
+    counts = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.unix_micros(order)).alias("first"), F.max(F.unix_micros(order)).alias("last")
+    )
+    share = counts.agg(F.sum("rows") / slices).scalar()
+    busy = counts.withColumn("share", share).where(F.col("rows") > F.col("share")).collect()
+    return [(r[key], r["first"], (r["last"] - r["first"]) // ceil(r["rows"] / r["share"]) + 1) for r in busy]
+
+
 def trailing_frames(
     df: DataFrame,
     frames: Mapping[str, tuple[int, FrameFunction]],
+    sized_by: DataFrame | None = None,
     key: str = "symbol",
     order: str = "timestamp",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``frames``: ``name -> (rows, function)``.
 
     ``function(window)`` builds the aggregate over a window spanning the
     current row and up to ``rows - 1`` preceding rows of the same ``key``,
-    ordered by ``order``. A short history gives a shorter frame.
+    ordered by ``order``, which must be unique within a key. A short history
+    gives a shorter frame. Rows per key are counted in ``sized_by``, where that
+    is cheaper to read than ``df``; it decides how the work is spread, not the
+    result. ``slices`` is about how many equal parts the rows are cut into.
     """
-    lookback = max(rows for rows, _ in frames.values()) - 1
-    if block_rows <= lookback:
-        raise ValueError(f"block_rows must exceed the longest lookback ({lookback})")
-    positioned = with_positions(df, key, order, bucket_seconds)
-    block = F.floor(F.col("__pos") / block_rows)
-    in_tail = (F.col("__pos") % block_rows) >= (block_rows - lookback)
-    shifts = F.when(in_tail & F.lit(lookback > 0), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    spread = positioned.select("*", F.explode(shifts).alias("__shift")).withColumn(
-        "__block", block + F.col("__shift")
-    )
-    # The frames cost far more CPU per byte than a shuffle normally carries;
-    # an explicit partition count keeps adaptive execution from coalescing
-    # the blocks of a small table into one task.
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = spread.repartition(partitions, key, "__block")
-    base = Window.partitionBy(key, "__block").orderBy("__pos")
-    columns = {name: fn(base.rowsBetween(-(rows - 1), 0)) for name, (rows, fn) in frames.items()}
-    return (
-        spread.withColumns(columns)
-        .where(F.col("__shift") == 0)
-        .drop("__pos", "__shift", "__block")
-    )
+    busy = busy_spans(df if sized_by is None else sized_by, key, order, slices or SLICES_PER_PARTITION * partitions)
+    lookback = max(rows for rows, _ in frames.values()) - 1
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        return {name: fn(window.rowsBetween(-(rows - 1), 0)) for name, (rows, fn) in frames.items()}
+
+    # The frames cost far more CPU per byte than a shuffle normally carries; an
+    # explicit partition count keeps adaptive execution from coalescing a small
+    # table into one task.
+    whole = Window.partitionBy(key).orderBy(order)
+    if not busy:
+        return df.repartition(partitions, key).withColumns(over(whole))
+    spans = df.sparkSession.createDataFrame(busy, T.StructType([df.schema[key], T.StructField("__first", T.LongType()), T.StructField("__width", T.LongType())]))
+    place = F.floor((F.unix_micros(order) - F.col("__first")) / F.col("__width"))
+    sliced = df.join(F.broadcast(spans), key, "left").withColumn("__slice", place).select(*df.columns, "__slice")
+    by_slice = Window.partitionBy(key, "__slice").orderBy(order)
+    edges = {"__place": F.row_number().over(by_slice), "__ahead": F.lead(F.lit(True), max(lookback, 1)).over(by_slice)}
+    rows = sliced.repartition(partitions, key, "__slice").withColumns(over(by_slice) | edges)
+
+    # CASE keeps the optimizer from pushing half of a condition below the
+    # shuffle, which the two parts could then no longer share.
+    is_head = F.when(F.col("__place") <= lookback, F.col("__slice").isNotNull()).otherwise(F.lit(False))
+    at_edge = F.when((F.col("__place") <= lookback) | F.col("__ahead").isNull(), F.col("__slice").isNotNull()).otherwise(F.lit(False))
+    heads = rows.where(at_edge).select(*df.columns, is_head.alias("__head")).withColumns(over(whole)).where("__head")
+    columns = [*df.columns, *frames]
+    return rows.where(~is_head).select(*columns).unionByName(heads.select(*columns))

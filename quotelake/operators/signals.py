@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.classify import alert_class, alert_condition, movement_class
-from quotelake.operators.rolling import DEFAULT_BLOCK_ROWS, DEFAULT_BUCKET_SECONDS, with_positions
+from quotelake.operators.rolling import DEFAULT_BUCKET_SECONDS, with_positions
 from quotelake.session import checkpoint_dir
 
 
@@ -23,7 +23,10 @@ def _alert_type():
     return F.when(alert_condition(change, volatility), alert_class(change, volatility))
 
 
-def alert_episodes(silver: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+BLOCK_ROWS = 5_000  # of a ticker, compared by one task
+
+
+def alert_episodes(silver: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unbroken runs of a ticker's rows that alert with the same type.
 
     A row that does not alert, or alerts with another type, ends a run; a gap
@@ -31,7 +34,8 @@ def alert_episodes(silver: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> D
     those that touch a block's edge are joined with their continuation.
     """
     checkpoint_dir(silver.sparkSession)
-    rows = with_positions(silver.select("symbol", "timestamp", "change_percent", "volatility", _alert_type().alias("alert_type")))
+    narrow = silver.select("symbol", "timestamp", "change_percent", "volatility", _alert_type().alias("alert_type"))
+    rows = with_positions(narrow.checkpoint(eager=True))  # numbering reads the rows twice
     rows = rows.withColumn("block", F.floor(F.col("__pos") / block_rows))
     in_block = Window.partitionBy("symbol", "block").orderBy("__pos")
     rows = rows.withColumn("begins", (~F.col("alert_type").eqNullSafe(F.lag("alert_type").over(in_block))).cast("int"))
@@ -81,7 +85,9 @@ def with_outcomes(silver: DataFrame, horizon: timedelta, bucket_seconds: int = D
     checkpoint_dir(silver.sparkSession)
     stored = silver.select("symbol", "timestamp", "price", "change_percent", "volatility").checkpoint(eager=True)
     quote = F.struct(F.col("timestamp").alias("at"), F.lit(True).alias("is_quote"))
-    due = F.struct((F.col("timestamp") + F.lit(horizon)).alias("at"), F.lit(False).alias("is_quote"))
+    # Adding an interval to a timestamp follows the session's clock changes; microseconds do not.
+    due_at = F.timestamp_micros(F.unix_micros("timestamp") + F.lit(horizon // timedelta(microseconds=1)))
+    due = F.struct(due_at.alias("at"), F.lit(False).alias("is_quote"))
     events = stored.withColumn("event", F.explode(F.array(quote, due))).select("*", "event.*")
     events = events.withColumn("bucket", F.floor(F.unix_micros("at") / (bucket_seconds * 1_000_000))).withColumn("quoted", F.when(F.col("is_quote"), F.col("price")))
 

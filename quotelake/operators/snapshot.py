@@ -70,33 +70,32 @@ def latest_from_clean(deduped: DataFrame, long: int = 60) -> DataFrame:
 
 
 def latest_from_bronze(bronze: DataFrame, long: int = 60, finite_only: bool = False) -> DataFrame:
-    """Validate, deduplicate, and take each ticker's latest snapshot row.
+    """Validate, deduplicate, and take each ticker's latest snapshot row."""
+    return latest_from_clean(newest_clean(bronze, long, finite_only), long)
 
-    Only rows at a ticker's newest ``long`` fetch times can matter, so older
-    ones are dropped inside each task, before anything is shuffled.
-    """
+
+def newest_clean(bronze: DataFrame, n: int, finite_only: bool = False) -> DataFrame:
+    """The clean rows at each ticker's newest ``n`` fetch times; older rows are dropped inside each task, before the shuffle."""
     newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
     valid = validate(bronze, finite_only).withColumn("__time", F.dense_rank().over(newest_first))
-    return latest_from_clean(dedupe(valid.where(F.col("__time") <= long)), long)
+    return dedupe(valid.where(F.col("__time") <= n))
 
 
-def newest_silver_rows(deduped: DataFrame, n: int, long: int = 60, **enrich_options) -> DataFrame:
+def newest_silver_rows(bronze: DataFrame, n: int, long: int = 60) -> DataFrame:
     """The ``n`` newest silver rows across all tickers, by fetch time then ticker.
 
-    A ticker's rows among the ``n`` newest are its own newest rows, so each
-    such ticker needs only its newest ``n + long - 1`` clean rows for full
-    frames. At most ``n`` tickers qualify, and the rolling work covers a
-    bounded tail instead of the whole history.
+    The newest keys come from valid rows alone: each task passes on a ticker's
+    newest ``n`` fetch times at most. The tickers among them, ``n`` at most,
+    then filter the scan, and only their newest ``n + long - 1`` clean rows,
+    enough for full frames, are enriched.
     """
-    order = [F.col("timestamp").desc(), F.col("symbol").asc()]
-    top = deduped.orderBy(*order).limit(n).select("symbol", "timestamp")
-    bounds = top.groupBy("symbol").agg(F.max("timestamp").alias("__upto"))
-    tail = deduped.join(bounds, "symbol").where(F.col("timestamp") <= F.col("__upto"))
     newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
-    kept = (
-        tail.withColumn("__rn", F.row_number().over(newest_first))
-        .where(F.col("__rn") <= n + long - 1)
-        .select(*schemas.BRONZE_COLUMNS)
-    )
-    enriched = enrich(kept, long=long, **enrich_options)
-    return enriched.join(top, ["symbol", "timestamp"], "left_semi").select(*schemas.SILVER_COLUMNS)
+    valid = validate(bronze)
+    recent = valid.select("symbol", "timestamp").withColumn("__time", F.dense_rank().over(newest_first)).where(F.col("__time") <= n)
+    top = recent.select("symbol", "timestamp").distinct().orderBy(F.col("timestamp").desc(), F.col("symbol").asc()).limit(n).collect()
+    if not top:
+        return enrich(dedupe(valid), long=long).limit(0)
+    kept = newest_clean(bronze.where(F.col("symbol").isin(sorted({r.symbol for r in top}))), n + long - 1)
+    # All of a ticker's rows down to its oldest one among the newest are among them too.
+    oldest = min(r.timestamp for r in top)
+    return enrich(kept, long=long, sized_by=kept).where(F.col("timestamp") >= F.lit(oldest)).select(*schemas.SILVER_COLUMNS)

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas
-from quotelake.functions.timeutil import utc_date
 from quotelake.operators import clean as cleaning
-from quotelake.operators.indicators import enrich
+from quotelake.operators.incremental import enriched_after
 from quotelake.operators.ranking import top_n_with_position
-from quotelake.operators.snapshot import newest_silver_rows
+from quotelake.operators.snapshot import newest_clean, newest_silver_rows
 from quotelake.plans import inputs, params
 from quotelake.plans.cleaning import DEDUPED_QUOTES_SQL
 
@@ -140,15 +139,13 @@ def silver_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_between(bronze: DataFrame, first: date, last: date) -> DataFrame:
     """Silver rows whose UTC fetch date lies in ``[first, last]``.
 
-    Frames are trailing, so rows fetched after ``last`` cannot change any
-    row in range and are dropped before the rolling work; history before
-    ``first`` is kept so that no frame is shortened.
+    Frames are trailing, so rows fetched after ``last`` change no row in range.
+    Of the history before ``first``, each ticker's newest clean rows are kept,
+    as many as its first frame in range can reach.
     """
-    end = datetime.combine(last + timedelta(days=1), time.min, timezone.utc)
-    upto = bronze.where(F.col("timestamp") < F.lit(end))  # a plain comparison reaches the scan
-    silver = enrich(cleaning.clean(upto))
-    fetched = utc_date(F.col("timestamp"))
-    return silver.where((fetched >= F.lit(first)) & (fetched <= F.lit(last)))
+    begin, end = (datetime.combine(day, time.min, timezone.utc) for day in (first, last + timedelta(days=1)))
+    within = bronze.where((F.col("timestamp") >= F.lit(begin)) & (F.col("timestamp") < F.lit(end)))  # reaches the scan
+    return enriched_after(cleaning.clean(within), newest_clean(bronze.where(F.col("timestamp") < F.lit(begin)), 59), within)
 
 
 def silver_slice(
@@ -178,7 +175,7 @@ def recent_silver_quotes(spark: SparkSession, tables_dir: str, n: int = params.R
     ``n + 59`` clean rows; the values equal the full build's.
     """
     order = [F.col("timestamp").desc(), F.col("symbol").asc()]
-    newest = newest_silver_rows(cleaning.clean(inputs.bronze(spark, tables_dir)), n)
+    newest = newest_silver_rows(inputs.bronze(spark, tables_dir), n)
     return top_n_with_position(newest, order, n).select(
         *schemas.SILVER_COLUMNS, "position"
     )

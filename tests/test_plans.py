@@ -10,6 +10,25 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def bronze_scans(df):
+    """How often the plan that ran reads bronze."""
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0].count("FileScan parquet")
+
+
+def test_silver_reads_bronze_and_shuffles_it_once(spark, sf001):
+    df = silver.silver_quotes(spark, sf001)  # its hot ticker is cut into slices
+    assert bronze_scans(df) == 1
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert "__slice" in final and final.count("REPARTITION_BY_NUM") - final.count("ReusedExchange") == 1
+
+
+def test_newest_silver_rows_read_only_their_tickers(spark, sf001):
+    df = silver.recent_silver_quotes(spark, sf001)
+    assert bronze_scans(df) == 1
+    assert "In(symbol" in plan_text(df).replace(" ", "") or "EqualTo(symbol" in plan_text(df).replace(" ", "")
+
+
 @pytest.mark.parametrize(
     "query",
     [ingest.decode_quote_responses, cleaning.dedupe_quotes, silver.silver_quotes, gold.price_alerts,

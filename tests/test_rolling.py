@@ -84,13 +84,13 @@ FRAMES = {
 }
 
 
-@pytest.mark.parametrize("block_rows,bucket_seconds", [(61, 1), (100, 3600), (1000, 1)])
-def test_blocked_frames_equal_one_window(spark, block_rows, bucket_seconds):
+@pytest.mark.parametrize("slices", [1, 5, 60, 2000])  # from one window for all to slices shorter than a frame
+def test_sliced_frames_equal_one_window(spark, slices):
     df = _skewed(spark)
     w = Window.partitionBy("symbol").orderBy("timestamp")
     naive = df.select("*", *[fn(w.rowsBetween(-(n - 1), 0)).alias(name) for name, (n, fn) in FRAMES.items()])
-    blocked = trailing_frames(df, FRAMES, block_rows=block_rows, bucket_seconds=bucket_seconds)
-    assert sorted(spark_rows(blocked.select(*naive.columns)), key=repr) == sorted(spark_rows(naive), key=repr)
+    sliced = trailing_frames(df, FRAMES, slices=slices)
+    assert sorted(spark_rows(sliced.select(*naive.columns)), key=repr) == sorted(spark_rows(naive), key=repr)
 
 
 def test_positions_are_dense_per_ticker(spark):
