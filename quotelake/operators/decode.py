@@ -17,8 +17,9 @@ one requested and the quote time is the client's fetch time, both taken from
 the envelope, never from the payload.
 
 The body is parsed once into a VARIANT, which keeps each field's JSON type,
-so a string ``"12.5"`` volume is told apart from a bare ``12.5``. No Python
-runs per row.
+so a string ``"12.5"`` volume is told apart from a bare ``12.5``. Of repeated
+keys the last counts; Spark rejects them by default, so decoding turns on the
+session's ``spark.sql.variant.allowDuplicateKeys``. No Python runs per row.
 """
 
 from __future__ import annotations
@@ -65,6 +66,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     up the three fields, then type them, then decide), so each body is
     parsed once per row even though the outcome depends on every field.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = responses.select(
         "response_id",
         "run_id",

@@ -3,13 +3,18 @@ the appended bronze history, and the rows each step removes."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import clean as cleaning
 from quotelake.operators.ingest import conform_quotes as conform
+from quotelake.operators.ingest import conform_rejections
 from quotelake.plans import inputs
 
+log = logging.getLogger("quotelake.cleaning")
+
 VALID_QUOTES_SQL = """
 SELECT * FROM bronze_quotes WHERE price > 0 AND volume >= 0
 """
@@ -83,10 +88,11 @@ def duplicate_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bronze history projected onto the five quote columns.
 
-    Rows missing a required field are dropped; ``conform_rejections``
-    counts them.
+    Rows missing a required field are dropped, and their number is logged.
     """
-    return conform(inputs.bronze(spark, tables_dir))
+    bronze = inputs.bronze(spark, tables_dir)
+    log.info("conform quotes: %s rows rejected", conform_rejections(bronze).first()["rejected"])
+    return conform(bronze)
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

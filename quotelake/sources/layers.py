@@ -9,7 +9,8 @@ the same plan reads: callers materialise first (see ``plans.jobs``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -102,10 +103,18 @@ def replace_silver_partitions(rows: DataFrame, path: str, fmt: str = "parquet")
     write_layer(rows, path, "silver", "overwrite", fmt, dynamic=True)
 
 
-def clear_partition(spark: SparkSession, folder: str, layer: str, fmt: str = "parquet") -> None:
-    """Overwrite one partition's folder of a layer with no rows."""
+def clear_partitions(spark: SparkSession, folders: Iterable[str], layer: str, fmt: str = "parquet") -> None:
+    """Overwrite partitions of a layer with no rows, several at once; ``folders`` are URIs as in ``_metadata.file_path``."""
     held = [f for f in schemas.LAYER_SCHEMAS[layer] if f.name not in schemas.LAYER_PARTITIONS[layer]]
-    spark.createDataFrame([], StructType(held)).write.mode("overwrite").format(fmt).save(folder)
+    nothing = spark.createDataFrame([], StructType(held))
+
+    def clear(folder: str) -> None:
+        # A URI writes a blank as %20; taken for a path, it would name another folder.
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder)).toString()
+        nothing.write.mode("overwrite").format(fmt).save(path)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(clear, folders))
 
 
 GOLD_TABLES = ("top_movers", "volatility", "alerts")

@@ -170,3 +170,11 @@ def test_whole_body_must_be_one_object(spark, body, expected):
     row = (1, 1, "AAAA", datetime(2025, 3, 10, tzinfo=timezone.utc), body)
     rows = decode_responses(spark.createDataFrame([row], schemas.RESPONSES)).collect()
     assert [(r.price, r.volume, r.change_percent) for r in rows] == ([expected] if expected else [])
+
+
+def test_repeated_keys_are_accepted_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    body = '{"Global Quote": {"05. price": "1"}, "Global Quote": {"05. price": "2"}}'  # made up for the test
+    responses = plain.createDataFrame([(1, 1, "A", T0, body)], schemas.RESPONSES)
+    assert [(r.outcome, r.price) for r in with_outcome(responses).collect()] == [("accepted", 2.0)]

@@ -80,3 +80,26 @@ def test_repair_replaces_only_the_window(spark, scratch):
         found = sorted((r.symbol, r.price, r.ma_1hr, r.ingestion_date) for r in rows)
         day = date(2025, 3, 3)
         assert found == [("", 5.0, 5.0, day), ("A", 1.0, 1.0, day), ("A", 9.0, 16 / 3, day), ("B", 5.0, 5.0, day)]
+
+
+@pytest.mark.parametrize("symbol", ["abcd ", "A%B", "a=b/c"])
+def test_row_that_moves_to_another_date_leaves_none_behind(spark, scratch, symbol):
+    at = datetime(2025, 3, 4, 12, tzinfo=timezone.utc)
+    row = lambda ingested, price: spark.createDataFrame([(symbol, price, 1, at, 0.0, ingested, ingested.date(), "backfill")], schemas.BRONZE)
+    overwrite_silver(build_silver(row(at + timedelta(days=1), 1.0)), scratch)
+    jobs.refresh_silver_incrementally(spark, row(at, 2.0), scratch)
+    assert [(r.symbol, r.price, r.ingestion_date) for r in read_layer(spark, scratch, "silver").collect()] == [(symbol, 2.0, date(2025, 3, 4))]
+
+
+def test_horizon_does_not_follow_clock_changes(spark):
+    """A day later is 24 hours later, also where the session's clocks go forward in between."""
+    start, zone = datetime(2025, 3, 8, 20, tzinfo=timezone.utc), spark.conf.get("spark.sql.session.timeZone")
+    prices = {0: 10.0, 23: 11.0, 24: 50.0}
+    rows = [("A", p, 1, start + timedelta(hours=h), 3.0, start, start.date(), "backfill") for h, p in prices.items()]
+    silver = build_silver(spark.createDataFrame(rows, schemas.BRONZE))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = {r.kind: r.mean_return_pct for r in signal_returns(silver).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found["movement"] == pytest.approx(400)
