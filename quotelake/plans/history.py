@@ -1,12 +1,16 @@
 """Studies of the whole quote history: price bars, alert episodes, signal
-returns and silver revisions. The first two are stored as tables."""
+returns, price forecasts and silver revisions. Bars, episodes and the forecast
+model are stored as tables."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotelake.operators import forecast
 from quotelake.operators.bars import price_bars
 from quotelake.operators.clean import clean
 from quotelake.operators.revisions import silver_revisions
@@ -15,9 +19,11 @@ from quotelake.plans import inputs, params
 from quotelake.plans.cleaning import DEDUPED_QUOTES_SQL
 from quotelake.plans.gold import ALERT_RULE_SQL, ALERT_TYPE_SQL, MOVEMENT_TYPE_SQL
 from quotelake.plans.silver import SILVER_QUOTES_SQL
-from quotelake.session import scratch_folder
+from quotelake.session import checkpoint_dir, scratch_folder
 from quotelake.sources.layers import read_layer, write_layer
 
+log = logging.getLogger("quotelake.history")
+
 PRICE_BARS_SQL = f"""
 SELECT symbol, m::INTEGER AS bar_minutes, make_timestamptz(epoch_us("timestamp") // (m * 60000000) * (m * 60000000)) AS bar_start,
        arg_min(price, "timestamp") AS open, max(price) AS high, min(price) AS low, arg_max(price, "timestamp") AS close,
@@ -99,6 +105,29 @@ def signal_backtest_job(spark: SparkSession, tables_dir: str, horizon: timedelta
     return signal_returns(inputs.silver(spark, tables_dir), horizon)
 
 
+def price_forecast_job(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: datetime = params.FORECAST_CUTOFF,
+    model_path: str | None = None,
+) -> DataFrame:
+    """The forecast next price of every silver row from ``cutoff`` on, by a model of the rows before it.
+
+    The model's weights are stored at ``model_path`` (by default a new scratch
+    folder); its error and that of repeating the current price are logged.
+    """
+    checkpoint_dir(spark)
+    bronze = inputs.bronze(spark, tables_dir)
+    pairs = forecast.with_next_price(inputs.silver(spark, tables_dir), sized_by=bronze).checkpoint(eager=True)
+    weights = forecast.fit(pairs.where(F.col("next_at") < F.lit(cutoff)))
+    path = model_path or scratch_folder(spark, "forecast-model")
+    model = [(mean, weight, cutoff) for mean, weight in zip(forecast.MEANS, weights, strict=True)]
+    spark.createDataFrame(model, "mean string, weight double, cutoff timestamp").coalesce(1).write.mode("overwrite").parquet(path)
+    later = pairs.where(F.col("timestamp") >= F.lit(cutoff)).withColumn("predicted_price", forecast.predicted_price(weights))
+    log.info("forecast model in %s: %s", path, forecast.mean_errors(later).first())
+    return later.select("symbol", "timestamp", "price", "next_price", "predicted_price")
+
+
 def silver_revision_job(
     spark: SparkSession,
     tables_dir: str,

@@ -34,3 +34,5 @@ REVISED_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)
 REVISED_TO = datetime(2025, 3, 18, tzinfo=timezone.utc)
 # From when on a correction repairs stored silver.
 REPAIR_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)
+# Forecasts are made from here on, by a model of the quotes before.
+FORECAST_CUTOFF = datetime(2025, 3, 24, tzinfo=timezone.utc)
