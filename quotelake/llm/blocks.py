@@ -22,18 +22,20 @@ def few_copies(vectors: DataFrame, keep: int) -> DataFrame:
     """``vectors`` with only the ``keep`` smallest ids of each set of equal ones.
 
     Ties go to smaller ids, so the other copies can never be among a query's
-    first ``keep`` - 1 results. Of repeated rows one is kept.
+    first ``keep`` - 1 results. Of repeated rows one is kept. Each task drops
+    what it can before the copies meet, so a common vector crowds none.
     """
     order = Window.partitionBy("embedding").orderBy("vec_id")
-    numbered = vectors.withColumns({"copy": F.dense_rank().over(order), "before": F.lag("vec_id").over(order)})
-    return numbered.where((F.col("copy") <= keep) & ~F.col("vec_id").eqNullSafe(F.col("before"))).drop("copy", "before")
+    numbered = vectors.distinct().withColumn("copy", F.row_number().over(order))
+    return numbered.where(F.col("copy") <= keep).drop("copy")
 
 
 def search_blocks(candidates: DataFrame, queries: DataFrame, keys: list[str], search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """What ``search`` finds between candidates and queries with equal ``keys``.
 
     A key that many rows share is cut into slices of candidates and blocks of
-    queries; each slice meets each block in a group of its own.
+    queries; each slice meets each block in a group of its own. Queries can
+    have a column ``least``, which is passed on.
     """
     sizes = (
         candidates.select(*keys, F.lit(1).alias("c"), F.lit(0).alias("q"))
@@ -51,8 +53,8 @@ def search_blocks(candidates: DataFrame, queries: DataFrame, keys: list[str], se
 
     left = candidates.join(sizes, keys).withColumn("slice", numbered("slices")).withColumn("block", each("blocks"))
     right = queries.join(sizes, keys).withColumn("block", numbered("blocks")).withColumn("slice", each("slices"))
-    group, columns = [*keys, "slice", "block"], ["vec_id", "embedding"]
-    left, right = (side.select(*(F.col(c).alias(c) for c in (*group, *columns))).groupBy(*group) for side in (left, right))
+    group, columns = [*keys, "slice", "block"], ["vec_id", "embedding", "least"]
+    left, right = (side.select(*(F.col(c).alias(c) for c in (*group, *columns) if c in side.columns)).groupBy(*group) for side in (left, right))
     return left.cogroup(right).applyInArrow(search, schema)
 
 
@@ -73,5 +75,6 @@ def ranked(found: DataFrame, k: int, descending: bool) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's first ``k`` distinct results."""
     score = F.col("score").desc() if descending else F.col("score").asc()
     order = Window.partitionBy("query_id").orderBy(score, "vec_id")
-    distinct = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    best = F.max if descending else F.min
+    distinct = found.groupBy("query_id", "vec_id").agg(best("score").alias("score"))
     return distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,7 +7,9 @@ expected grade for ranking and tail probabilities for selection.
 
 Features are hashed words, hashed word shapes (``MORE!!`` is ``A!!``) and
 words that repeat the one before; each counts by the square root of its share
-of the text, so a junk passage still shows in a long document.
+of the text, so a junk passage still shows in a long document. Texts are read
+whole, whatever their length; a long word, such as a text without blanks, has
+the shape of each of its pieces.
 
 Null and empty texts have no features and get the thresholds' own
 probabilities. Repeated rows get equal grades. Without rated examples every
@@ -32,14 +34,14 @@ from quotelake.llm.text import keep_texts, sampled_labels, score_texts
 FEATURES = 1 << 14
 TRAINING_ROWS = 8_000
 REPEATED = crc32(b"word repeats") % FEATURES
-SHAPE_LETTERS = 24  # of a word that its shape looks at
+PIECE = 24  # letters of a word that make one shape; longer words have several
 MEMO = 150_000  # distinct words a worker remembers before it starts afresh
 
 
 def shape(word: str) -> str:
     """Upper case as A, other letters as a, digits as 0, runs of these shortened to one."""
     out = []
-    for c in word[:SHAPE_LETTERS]:
+    for c in word:
         kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
         if kind not in "Aa0" or out[-1:] != [kind]:
             out.append(kind)
@@ -47,22 +49,32 @@ def shape(word: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def memo() -> dict[str, tuple[int, int]]:
+def memo() -> dict[str, tuple[int, ...]]:
     return {}
 
 
+def word_features(word: str) -> tuple[int, ...]:
+    """The feature numbers of a word and of the shape of each of its pieces."""
+    shapes = (shape(word[at : at + PIECE]) for at in range(0, len(word), PIECE))
+    return (crc32(word.lower().encode()) % FEATURES, *(crc32(b"shape " + s.encode()) % FEATURES for s in shapes))
+
+
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and their values."""
     tokens, known = (text or "").split(), memo()
     if len(known) > MEMO:
         known.clear()
-    for token in set(tokens).difference(known):
-        known[token] = (crc32(token.lower().encode()) % FEATURES, crc32(b"shape " + shape(token).encode()) % FEATURES)
+    new = set(tokens).difference(known)
+    known.update((token, word_features(token)) for token in new)
     counts = Counter(chain.from_iterable(map(known.__getitem__, tokens)))
+    pieces = counts.total() - len(tokens)
+    for token in new:
+        if len(token) > PIECE:  # rarely met again, and too long to keep
+            del known[token]
     if repeats := sum(map(str.__eq__, tokens, tokens[1:])):
         counts[REPEATED] += repeats
     at = np.fromiter(counts.keys(), np.int32, len(counts))
-    return at, np.sqrt(np.fromiter(counts.values(), float, len(counts)) / max(1, len(tokens)))
+    return at, np.sqrt(np.fromiter(counts.values(), float, len(counts)) / max(1, pieces))
 
 
 @dataclass

@@ -10,7 +10,8 @@ to a word such as "said", is reported speech and weighs less. A logistic
 curve over the total weight of the hits, fitted on the same labelled examples,
 turns it into a probability.
 
-Null and empty texts have no hits and get the model's base probability.
+Short terms must be spelled exactly. Texts are read whole, whatever their
+length. Null and empty texts have no hits and get the model's base probability.
 Repeated rows get equal scores. Without both kinds of labelled examples the
 lexicon is empty and every score is 0.
 """
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from quotelake.llm.text import keep_texts, sampled_labels, score_texts
 
 TRAINING_ROWS = 12_000
-MIN_STEM, MAX_TERM = 4, 16
+MIN_STEM, MAX_STEM = 4, 16  # letters of a word beginning that is a term; whole words of any length can be terms
 MIN_SHARE = 0.01  # of toxic examples that a term must occur in
 COMMON_SHARE = 0.08  # of toxic examples; a term in so many is taken beside others
 MAX_CLEAN = 0.02  # clean examples that hold the term, as a share of the toxic ones
@@ -172,10 +173,10 @@ def is_quoted(tokens: list[str], at: int) -> bool:
 
 
 def stems(text: str | None) -> set[str]:
-    """Every beginning of a word, from ``MIN_STEM`` letters up, and the whole word marked by a final blank."""
+    """Every beginning of a word from ``MIN_STEM`` to ``MAX_STEM`` letters, and the whole word, marked by a final blank."""
     found = {part for token in set((text or "").lower().split()) for part in WORD_PART.findall(token)}
-    out = {word[:k] for word in found for k in range(MIN_STEM, min(len(word), MAX_TERM) + 1)}
-    return out | {f"{word} " for word in found if MIN_STEM <= len(word) <= MAX_TERM}
+    out = {word[:k] for word in found for k in range(MIN_STEM, min(len(word), MAX_STEM) + 1)}
+    return out | {f"{word} " for word in found}
 
 
 def candidates(counts: dict[str, tuple[int, int]], toxic_docs: int) -> list[str]:
@@ -186,7 +187,8 @@ def candidates(counts: dict[str, tuple[int, int]], toxic_docs: int) -> list[str]
     strong = {t: a for t, (a, b) in counts.items() if a >= max(3, MIN_SHARE * toxic_docs) and b <= MAX_CLEAN * a}
     longer: dict[str, int] = {}
     for term, a in strong.items():
-        longer[term[:-1]] = max(longer.get(term[:-1], 0), a)
+        beginning = term[:-1][:MAX_STEM]
+        longer[beginning] = max(longer.get(beginning, 0), a)
     return sorted(t for t, a in strong.items() if longer.get(t, 0) < 0.95 * a)
 
 
@@ -257,7 +259,7 @@ def learn(docs: DataFrame, labels: DataFrame, usable=None, limit: int = TRAINING
         )
 
     totals = examples.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # At most 1 / MIN_SHARE terms for each distinct word beginning of an average toxic example.
+    # Terms of toxic examples alone or nearly so; the examples are bounded, and so are these.
     rows = totals.where((F.col("term") == "") | (F.col("toxic") >= 3) & (F.col("clean") <= MAX_CLEAN * F.col("toxic"))).collect()
     counts = {r.term: (r.toxic, r.clean) for r in rows}
     toxic_docs, clean_docs = counts.pop("", (0, 0))

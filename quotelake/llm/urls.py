@@ -4,17 +4,20 @@ A listed rule names a host, with all its subdomains, and the beginning of a
 path; the longest rule that fits decides. URLs that no rule fits are judged by
 what the decided ones have in common: FP-growth mines the combinations of host
 and path tokens that go with a verdict, rules with enough support and
-confidence are kept, and an inverted index finds those whose tokens a URL
-holds. The most confident one decides, then the one with more support, then
+confidence are kept, and an inverted index, read for each URL where it lies,
+finds those whose tokens it holds. The most confident one decides, then the one with more support, then
 ``allow``. A URL that no mined rule fits is allowed.
 
-A null URL, or one without ``://``, has an empty host and path.
+A null URL, or one without ``://``, has an empty host and path. Repeated rows
+get equal verdicts, URLs count in full length, and an empty table gives none.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +57,12 @@ def tokens() -> Column:
 
 
 def mined_rules(decided: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """``antecedent`` tokens, ``verdict``, ``confidence`` and ``support``, each under its rarest token, ``key``."""
+    """``antecedent`` tokens, ``verdict``, ``confidence`` and ``support``, each under its rarest token, ``key``.
+
+    A combination takes up at least ``min_support`` of the URLs and a URL holds
+    a number of combinations that depends on its tokens alone, so there are
+    never more rules than that number, on average, over ``min_support``.
+    """
     baskets = decided.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     verdict = F.regexp_extract(F.col("consequent")[0], "^verdict:(.*)", 1)
@@ -65,17 +73,36 @@ def mined_rules(decided: DataFrame, min_support: float, min_confidence: float) -
     return keyed.groupBy("antecedent", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
 
 
+def by_mined_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """``urls`` without their ``tokens``, where null verdicts are filled in, with the ``confidence`` of the rule that decided."""
+    index: dict[str, list[tuple]] = {}
+    for rule in mined.collect():
+        index.setdefault(rule.key, []).append((-rule.confidence, -rule.support, rule.verdict, frozenset(rule.antecedent)))
+    shared = urls.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rules = shared.value
+
+        @lru_cache(maxsize=50_000)
+        def decide(held: tuple[str, ...]) -> tuple[str, float | None]:
+            fits = [rule[:3] for token in held for rule in rules.get(token, ()) if rule[3].issubset(held)]
+            unsure, _, verdict = min(fits, default=(None, None, VERDICTS[0]))
+            return verdict, None if unsure is None else -unsure
+
+        for batch in batches:
+            known, tokens = batch.column("verdict").to_pylist(), batch.column("tokens").to_pylist()
+            found = [(v, 1.0) if v else decide(tuple(t)) for v, t in zip(known, tokens, strict=True)]
+            verdicts, sure = pa.array([v for v, _ in found], pa.string()), pa.array([c for _, c in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), verdicts, sure], names=[*kept, "verdict", "confidence"])
+
+    kept = [c for c in urls.columns if c not in ("verdict", "tokens")]
+    kinds = dict(urls.dtypes)
+    return urls.mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in kept), "verdict string", "confidence double"]))
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]], min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``confidence`` for every row."""
     rule, verdict = listed_rule(rules)
     urls = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     urls = checkpointed(urls.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("tokens", tokens()))
-    mined = mined_rules(urls.where("verdict IS NOT NULL"), min_support, min_confidence)
-
-    kinds = urls.where("verdict IS NULL").select("tokens").distinct()
-    held = kinds.withColumn("key", F.explode("tokens")).join(mined, "key").where(F.size(F.array_except("antecedent", "tokens")) == 0)
-    best = F.min(F.struct((-F.col("confidence")).alias("c"), (-F.col("support")).alias("s"), F.col("verdict").alias("v")))
-    found = held.groupBy("tokens").agg(best.alias("best")).select("tokens", F.col("best.v").alias("mined"), (-F.col("best.c")).alias("sure"))
-    open_ = urls.where("verdict IS NULL").join(found, "tokens", "left")
-    open_ = open_.select("page_id", "host", "path", "rule", F.coalesce("mined", F.lit("allow")).alias("verdict"), F.col("sure").alias("confidence"))
-    return urls.where("verdict IS NOT NULL").select("page_id", "host", "path", "rule", "verdict", F.lit(1.0).alias("confidence")).unionByName(open_)
+    return by_mined_rules(urls, mined_rules(urls.where("verdict IS NOT NULL"), min_support, min_confidence))

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +112,43 @@ def test_misspelled_forms_of_a_toxic_stem(spark):
     assert min(stem, near, longer) > 0.5 > clean
 
 
+@pytest.mark.parametrize("term", ["zog", "zo", "unmitigatednincompoopery"])
+def test_toxic_terms_of_any_length(spark, term):
+    rows = [(i, prose(30) + (f" {term}" if i % 4 == 0 else ""), "s", 0.0) for i in range(400)]
+    table = spark.createDataFrame(rows, DOCS)
+    model = toxicity.learn(table, table.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    assert model.terms == [(term, False)]
+    unlike = f"{term[:-1]}x" if len(term) < 6 else f"{term[:16]}ing"  # short terms allow no misspelling
+    toxic, other = model.scores([f"{prose(9)} {term}!", f"{prose(9)} {unlike}"])
+    assert toxic > 0.5 > other
+
+
+def plain_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_automaton_equals_plain_edit_distance():
+    draw = lambda: "".join(RNG.choice(list("abc"), int(RNG.integers(1, 14))))
+    terms = sorted({draw() for _ in range(40)})
+    automaton = toxicity.TermAutomaton([(t, False) for t in terms])
+    for word in {draw() for _ in range(600)}:
+        near = any(plain_distance(word, t) <= toxicity.allowed_edits(len(t)) for t in terms)
+        assert automaton.match(word) == (toxicity.EXACT if word in terms else toxicity.NEAR if near else toxicity.NONE)
+
+
+def test_quality_reads_long_words_whole():
+    """Texts without blanks differ in features wherever they differ."""
+    plain, late = "ab" * 4000, "ab" * 3000 + "#%" * 1000
+    found = [dict(zip(*map(np.ndarray.tolist, quality.features(t)), strict=True)) for t in (plain, late, plain)]
+    assert found[0] == found[2] and max(found[0].values()) == 1
+    assert len(found[1]) > len(found[0]) and not quality.memo().keys() & {plain, late}
+
+
 def test_quality_grades_held_out_texts(spark, none):
     rows = [(i, " ".join(w + "%%" * (i % 3 == 0) + "!" * (i % 3 == 1) for w in prose(30).split()), "s", 0.0) for i in range(300)]
     table = spark.createDataFrame(rows, DOCS)
@@ -172,6 +211,40 @@ def test_url_rules_and_mined_verdicts(spark):
     assert all((got[i].host, got[i].path, got[i].rule, got[i].verdict) == ("", "", None, "allow") for i in (83, 84, 85))
 
 
+def test_mined_url_rules_equal_counting(spark):
+    """Every combination of tokens counted one by one; the most confident, then best supported one decides."""
+    draw = lambda: f"http://{RNG.choice(['a', 'b', 'c'])}.{RNG.choice(['net', 'org', 'com'])}/{RNG.choice(['en', 'de'])}/{RNG.choice(['ads', 'news'])}"
+    made = [draw() for _ in range(300)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate([*made, made[0], made[0]])], "page_id long, url string")
+    split = lambda r: {*(f"host:{x}" for x in r.host.split(".")), *(f"path:{x}" for x in r.path.split("/") if x)}
+    rows = urls.judge(pages, [("block", "net", "/"), ("allow", "org", "/en")], min_support=0.05, min_confidence=0.6).collect()
+    decided = [(split(r), r.verdict) for r in rows if r.rule]
+    sets = {frozenset(c) for held, _ in decided for n in range(1, 5) for c in combinations(sorted(held), n)}
+    counted = {s: Counter(v for held, v in decided if s <= held) for s in sets}
+    mined = [(-n / c.total(), -n / len(decided), v, s) for s, c in counted.items() for v, n in c.items() if n >= 0.05 * len(decided) and n >= 0.6 * c.total()]
+    for r in rows:
+        if not r.rule:
+            best = min((m[:3] for m in mined if m[3] <= split(r)), default=(None, None, "allow"))
+            assert (r.verdict, r.confidence) == (best[2], best[0] and pytest.approx(-best[0]))
+    assert len(rows) == 302 and urls.judge(pages.limit(0), [("block", "net", "/")]).count() == 0
+
+
+def test_short_vectors_are_not_searched(spark, monkeypatch):
+    """Bands of length end the search where they can add nothing; results equal brute force all the same."""
+    size = np.where(np.arange(2000) < 200, 50.0, 0.01)  # a tenth is long
+    rows = RNG.normal(size=(2000, 8)) * size[:, None]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    searched, plain = [], inner_product.search_blocks
+    monkeypatch.setattr(inner_product, "search_blocks", lambda *a: searched.append(1) or plain(*a))
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in inner_product.top_products(table, F.col("vec_id") % 50 == 0, k=3, scale=256).collect()}
+    whole = np.floor(rows * 256).astype(int)
+    for query in range(0, 2000, 50):
+        scores = whole @ whole[query]
+        best = [i for i in np.lexsort((np.arange(2000), -scores)) if i != query][:3]
+        assert [found[query, rank + 1] for rank in range(3)] == [(i, scores[i]) for i in best]
+    assert len(searched) == 2 < len(inner_product.BANDS) + 1
+
+
 def test_archives_give_pages_back(spark, scratch):
     html = ["<p>a\r\n\r\nWARC/1.1\r\n</p>", "same é", "same é", None, "", "same é"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\r\nX: 1" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
