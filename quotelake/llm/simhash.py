@@ -16,11 +16,12 @@ share is compared in bounded slices, each pair of slices in a task of its own.
 
 Null, empty and blank texts have fingerprint zero and are linked like any
 other. Rows that share a ``doc_id`` are separate documents under one id.
+Texts are read whole, whatever their length. An empty table has no groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -51,9 +52,9 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int.from_bytes(majority.tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) for every row."""
-    return score_texts(docs, lambda texts: [[fingerprint(t, shingle) for t in texts]], [T.StructField("bits", T.LongType())])
+def fingerprints(docs: DataFrame, shingle: int = 3, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``keys`` and ``bits`` (the fingerprint as a long) for every row."""
+    return score_texts(docs, lambda texts: [[fingerprint(t, shingle) for t in texts]], [T.StructField("bits", T.LongType())], keys)
 
 
 def within(groups: np.ndarray, bits: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,19 +163,27 @@ def near_duplicates(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataF
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
     """
-    prints = checkpointed(fingerprints(docs, shingle))
+    found = grouped(docs, radius, shingle)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def grouped(docs: DataFrame, radius: int, shingle: int, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``keys``, ``bits`` and ``component_id`` for every row."""
+    prints = checkpointed(fingerprints(docs, shingle, keys))
     classes = checkpointed(prints.groupBy("bits").agg(F.min("doc_id").alias("id")))
     groups = connected_components(links(classes.where("id IS NOT NULL"), radius))
     classes = classes.join(groups, classes["id"] == groups["node"], "left").select("bits", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(classes, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(classes, "bits").select(*keys, "bits", "component_id")
 
 
 def one_of_each(docs: DataFrame, radius: int = 3, shingle: int = 3) -> DataFrame:
     """The rows of ``docs``, unchanged, that stand for their group: those with its smallest ``doc_id``.
 
-    Rows without a ``doc_id`` cannot stand for a group and stay only if their
-    group has no other.
+    Where texts share an id, each is judged by its own group. Rows without a
+    ``doc_id`` cannot stand for a group and stay only if their group has no
+    other.
     """
-    groups = near_duplicates(docs, radius, shingle)
-    dropped = groups.where("doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    content = F.xxhash64("text")
+    groups = grouped(docs.select("doc_id", "text", content.alias("content")), radius, shingle, ("doc_id", "content"))
+    dropped = groups.where("doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select("doc_id", "content").distinct()
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (content == dropped["content"]), "left_anti")

@@ -62,6 +62,14 @@ def test_near_duplicates(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_every_group_keeps_a_row(spark):
+    """Ids that stand for two texts lose only the one that another row stands for."""
+    first, second = prose(40), prose(40)
+    table = spark.createDataFrame([(i, t, "s", 0.0) for i, t in ((1, first), (5, first), (5, second), (9, second), (9, None))], DOCS)
+    kept = {(r.doc_id, r.text) for r in simhash.one_of_each(table).collect()}
+    assert kept == {(1, first), (5, second), (9, None)}
+
+
 def test_mix_meets_targets(spark, none):
     rows = [(i, "abc"[i % 3] if i % 10 else None, int(RNG.integers(0, 50)), 1.0 + i % 2) for i in range(3000)] + [(9999, "empty", 0, None)]
     table = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
