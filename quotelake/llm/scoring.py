@@ -3,7 +3,7 @@
 ``language_model`` trains the attention model on all training documents: their
 ids and pairs of classes are counted, then the attention is fitted in steps,
 each by the summed gradients of a share of the documents, so that together the
-steps take every document. ``word_counts`` counts every word of all of them.
+steps take every document ``PASSES`` times. ``word_counts`` counts every word of all of them.
 ``score`` then gives each document its log10 probability under the model and,
 as a baseline, under smoothed word frequencies. Subword ids are found once and
 stored compressed for all of these passes.
@@ -43,7 +43,7 @@ from quotelake.llm.bpe import vocabulary
 from quotelake.llm.text import checkpointed, words
 
 COMMON = 2e-6
-STEP_IDS = 500_000  # that a training step takes at least, if need be from documents of other steps
+PASSES = 1  # training steps that each document takes part in, whatever the size of the corpus
 TASK_IDS = 10_000_000  # for each training task, about
 END = b""  # no word is empty
 # How the vocabulary's publisher splits text before merging.
@@ -181,10 +181,9 @@ def language_model(rows: DataFrame, size: int) -> attention.LanguageModel:
     model = attention.with_tables(model, totals(rows, partial(attention.class_pairs, model), attention.CLASSES**2))
 
     steps = attention.STEPS
-    shares = min(steps, ceil(steps * STEP_IDS / (n_ids + 1)))  # of the documents, in each step
 
     def summed(now: attention.LanguageModel, step: int) -> np.ndarray:
-        chosen = F.pmod(F.xxhash64("doc_id", "text_hash") - step, F.lit(steps)) < shares
+        chosen = F.pmod(F.xxhash64("doc_id", "text_hash") - step, F.lit(steps)) < PASSES
         return summed_gradients(rows.where(chosen), tasks, now)
 
     nothing = np.zeros(0)  # the gradients need neither of the two large tables

@@ -279,7 +279,6 @@ def test_language_model_windows_score_each_token_once():
 
 
 def test_language_model_learns_from_every_training_document(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "STEP_IDS", 1)  # as in a large corpus, where each document has its own step
     ranks = bpe.read_ranks()
     table = spark.createDataFrame([(i, " maple" * 9 + (" orbit" if i == 4321 else "")) for i in range(5000)] + [(5000, None)], "doc_id long, text string")
     rows = scoring.encoded(table, F.col("doc_id") != 7, ranks).where("learned").cache()
