@@ -13,6 +13,8 @@ those of the latest silver row exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,11 +42,14 @@ def _sample_stddev(values: Column) -> Column:
     return F.when(moments["n"] > 1.0, F.sqrt(moments["m2"] / (moments["n"] - 1.0)))
 
 
-def latest_from_clean(deduped: DataFrame, long: int = 60) -> DataFrame:
-    """Snapshot columns of each ticker's latest row, from deduplicated rows."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
+def latest_from_clean(deduped: DataFrame, long: int = 60, per: Sequence[str] = ()) -> DataFrame:
+    """Snapshot columns of each ticker's latest row, from deduplicated rows.
+
+    With ``per`` columns, one row per ticker and value of these, kept last.
+    """
+    newest_first = Window.partitionBy("symbol", *per).orderBy(F.col("timestamp").desc())
     recent = deduped.withColumn("__rn", F.row_number().over(newest_first)).where(F.col("__rn") <= long)
-    frames = recent.groupBy("symbol").agg(
+    frames = recent.groupBy("symbol", *per).agg(
         F.sort_array(F.collect_list(F.struct("timestamp", "price", "change_percent", "volume"))).alias("__frame")
     )
     last = F.element_at("__frame", -1)
@@ -57,6 +62,7 @@ def latest_from_clean(deduped: DataFrame, long: int = 60) -> DataFrame:
         _mean(prices).alias("ma_1hr"),
         _sample_stddev(prices).alias("__stddev"),
         last["timestamp"].alias("timestamp"),
+        *per,
     )
     return with_stats.select(
         "symbol",
@@ -66,7 +72,8 @@ def latest_from_clean(deduped: DataFrame, long: int = 60) -> DataFrame:
         "ma_1hr",
         volatility_percent(F.col("__stddev"), F.col("ma_1hr")).alias("volatility"),
         "timestamp",
-    ).select(*schemas.SNAPSHOT_COLUMNS)
+        *per,
+    ).select(*schemas.SNAPSHOT_COLUMNS, *per)
 
 
 def latest_from_bronze(bronze: DataFrame, long: int = 60, finite_only: bool = False) -> DataFrame:
@@ -74,9 +81,12 @@ def latest_from_bronze(bronze: DataFrame, long: int = 60, finite_only: bool = Fa
     return latest_from_clean(newest_clean(bronze, long, finite_only), long)
 
 
-def newest_clean(bronze: DataFrame, n: int, finite_only: bool = False) -> DataFrame:
-    """The clean rows at each ticker's newest ``n`` fetch times; older rows are dropped inside each task, before the shuffle."""
-    newest_first = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc())
+def newest_clean(bronze: DataFrame, n: int, finite_only: bool = False, per: Sequence[Column] = ()) -> DataFrame:
+    """The clean rows at each ticker's newest ``n`` fetch times; older rows are dropped inside each task, before the shuffle.
+
+    With ``per``, the newest ``n`` for each value of these expressions.
+    """
+    newest_first = Window.partitionBy("symbol", *per).orderBy(F.col("timestamp").desc())
     valid = validate(bronze, finite_only).withColumn("__time", F.dense_rank().over(newest_first))
     return dedupe(valid.where(F.col("__time") <= n))
 

@@ -21,6 +21,10 @@ def fetch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fetch_runs")
 
 
+def fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fetch_requests")
+
+
 def watchlists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "watchlists")
 

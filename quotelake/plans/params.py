@@ -36,3 +36,7 @@ REVISED_TO = datetime(2025, 3, 18, tzinfo=timezone.utc)
 REPAIR_FROM = datetime(2025, 3, 17, tzinfo=timezone.utc)
 # Forecasts are made from here on, by a model of the quotes before.
 FORECAST_CUTOFF = datetime(2025, 3, 24, tzinfo=timezone.utc)
+# When the next polling round starts, and the vendor's limits on it.
+POLLING_START = datetime(2025, 4, 1, tzinfo=timezone.utc)
+CALL_SECONDS = 15
+CALLS_PER_DAY = 500

@@ -78,6 +78,17 @@ FETCH_RUNS = T.StructType(
     ]
 )
 
+FETCH_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("replied_at", T.TimestampType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 WATCHLISTS = T.StructType(
     [
         T.StructField("watchlist_id", T.LongType()),
@@ -164,6 +175,20 @@ ALERT_EPISODES = T.StructType(
     ]
 )
 
+ALERT_DIGESTS = T.StructType(
+    [
+        T.StructField("digest_at", T.TimestampType()),
+        T.StructField("watchlist_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("alert_type", T.StringType()),
+        T.StructField("previous_type", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("change_percent", T.DoubleType()),
+        T.StructField("volatility", T.DoubleType()),
+    ]
+)
+
 BOARD = T.StructType(
     [
         T.StructField("watchlist_id", T.LongType()),
@@ -198,6 +223,7 @@ LAYER_SCHEMAS = {
     "alerts": ALERTS,
     "price_bars": PRICE_BARS,
     "alert_episodes": ALERT_EPISODES,
+    "alert_digests": ALERT_DIGESTS,
     "board": BOARD,
     "coverage": COVERAGE,
 }
@@ -209,6 +235,7 @@ LAYER_PARTITIONS = {
     "alerts": [],
     "price_bars": ["bar_minutes"],
     "alert_episodes": [],
+    "alert_digests": [],
     "board": [],
     "coverage": [],
 }
@@ -218,5 +245,6 @@ INPUT_SCHEMAS = {
     "bronze_quotes": BRONZE,
     "quote_responses": RESPONSES,
     "fetch_runs": FETCH_RUNS,
+    "fetch_requests": FETCH_REQUESTS,
     "watchlists": WATCHLISTS,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-INPUT_TABLES = ("bronze_quotes", "quote_responses", "fetch_runs", "watchlists")
+INPUT_TABLES = ("bronze_quotes", "quote_responses", "fetch_runs", "fetch_requests", "watchlists")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
