@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotelake import schemas
+from quotelake.sources.compaction import read_compacted
 
 
 def read_layer(spark: SparkSession, path: str, layer: str, fmt: str = "parquet") -> DataFrame:
@@ -49,9 +50,12 @@ def streamed_path(bronze_path: str) -> str:
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
-    """The whole bronze history: appended batches and streamed ones."""
+    """The whole bronze history: appended batches, merged where they were compacted, and streamed ones."""
     streamed = read_layer(spark, streamed_path(bronze_path), "bronze", fmt)
-    return read_layer(spark, bronze_path, "bronze", fmt).unionByName(streamed)
+    appended = read_compacted(spark, bronze_path) if fmt == "parquet" else None
+    if appended is None:
+        appended = read_layer(spark, bronze_path, "bronze", fmt)
+    return appended.select(*schemas.BRONZE_COLUMNS).unionByName(streamed)
 
 
 def write_layer(
