@@ -46,7 +46,7 @@ def polling_plan(current: DataFrame, watchlists: DataFrame, start: datetime, cal
     listed = watchlists.groupBy("symbol").agg(F.countDistinct("watchlist_id").alias("watchlists"))
     quoted = listed.join(current.select("symbol", F.col("timestamp").alias("last_quote_at")), "symbol", "left")
     order = [F.col("last_quote_at").asc_nulls_first(), F.col("watchlists").desc(), F.col("symbol").asc()]
-    call = F.col("call_number") - 1
+    call = F.col("call_number").cast("long") - 1  # a day of calls is more microseconds than an int holds
     waited = F.floor(call / calls_per_day) * MICROS_PER_DAY + call % calls_per_day * (call_seconds * 1_000_000)
     return with_position(quoted, order, "call_number").select(
         "symbol",

@@ -44,3 +44,11 @@ def test_round_goes_on_the_next_day_once_the_calls_are_used_up(spark):
     assert [(r.symbol, r.watchlists, r.call_number) for r in plan] == [("Also", 1, 1), ("new", 1, 2), ("old", 2, 3), ("also", 1, 4), ("late", 1, 5)]
     waits = [r.call_at.astimezone(timezone.utc) - START for r in plan]
     assert waits == [timedelta(days=d, seconds=s) for d, s in [(0, 0), (0, 15), (1, 0), (1, 15), (2, 0)]]
+
+
+def test_calls_late_in_a_day_keep_their_distance(spark):
+    listed = spark.range(502).selectExpr("1 AS watchlist_id", "CAST(id AS int) AS position", "format_string('%03d', id) AS symbol")
+    current = spark.createDataFrame([], "symbol string, timestamp timestamp")
+    plan = polling_plan(current, listed, START, call_seconds=15, calls_per_day=500).orderBy("call_number").collect()
+    waits = [r.call_at.astimezone(timezone.utc) - START for r in plan]
+    assert waits == [timedelta(days=n // 500, seconds=15 * (n % 500)) for n in range(502)]
