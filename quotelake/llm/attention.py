@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,6 +27,8 @@ SPLITS = 6  # two to this power groups
 WIDTH = 16
 WINDOWS = 64  # scored at once; few enough to stay in the cache
 TRAINED = 256  # windows whose gradient is taken at once
+SUMMED = 1024  # windows whose gradient is added to the tables at once
+NEAR = 8  # classes whose gradients are added up at once
 STEPS, RATE, KEEP = 32, 0.15, 0.95  # of the fit
 STEEPEST = 60  # attention scores above it count as it, so that their exponentials stay finite
 END = 0
@@ -98,43 +101,60 @@ def gradients(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -> np.
     Vectors of different texts add up to that of all of them.
     """
     slopes, tokens = {name: np.zeros(table.shape) for name, table in model.tables.items()}, 0
-    targets, windows, _ = model.windows(ids, lengths)
-    for at in range(0, len(targets), TRAINED):
-        part = slice(at, at + TRAINED)
-        real = targets[part] >= 0
-        tokens += real.sum()
-        add_slopes(slopes, model.tables, windows[part], model.group_of[targets[part]], real.astype(np.float32))
+    targets, windows, text = model.windows(ids, lengths)
+    for first in range(0, len(targets), SUMMED):
+        rows = []
+        for at in range(first, min(first + SUMMED, len(targets)), TRAINED):
+            part = slice(at, min(at + TRAINED, first + SUMMED))
+            real = targets[part] >= 0
+            tokens += real.sum()
+            starts = np.diff(text[part], prepend=text[at]) > 0
+            rows.append(add_slopes(slopes, model.tables, windows[part], model.group_of[targets[part]], real.astype(np.float32), starts))
+        add_rows(windows[first : first + SUMMED, BLOCK:], rows, slopes)
     return np.concatenate([*(slope.ravel() for slope in slopes.values()), [tokens]])
 
 
-def add_slopes(slopes: dict[str, np.ndarray], t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
-    """Add the gradient of a few windows' ``real`` targets."""
+def add_slopes(slopes: dict[str, np.ndarray], t: dict[str, np.ndarray], windows: np.ndarray, targets: np.ndarray, real: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Add the gradient of the ``real`` targets of consecutive windows, but return what is due to the class of each place in their second blocks.
+
+    ``starts`` marks where a new text begins after the first.
+    """
     _, odds, total, query, key, value, weight, heed, gathered = forward(t, windows, targets)
     weight /= heed
-    now = windows[:, BLOCK:]
     odds *= (-real / total)[..., None]
     by_odds = odds.reshape(-1, odds.shape[-1])
     by_odds[np.arange(len(by_odds)), targets.ravel()] += real.ravel()
     by_gathered = (by_odds @ t["out"].T).reshape(gathered.shape)
     by_score = by_gathered @ value.transpose(0, 2, 1)
-    by_score -= (by_gathered * gathered).sum(axis=2, keepdims=True)
+    by_score -= row_sums(by_gathered * gathered)[..., None]
     by_score *= weight
-    add_rows(now, by_odds, slopes["next"])
-    add_rows(now, by_score @ key, slopes["query"])
-    both = np.concatenate([by_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ by_gathered], axis=2)
-    add_rows(windows, both, slopes["key"], slopes["value"])
     slopes["out"] += gathered.reshape(-1, gathered.shape[-1]).T @ by_odds
     slopes["distance"] += by_score.sum(axis=0)
 
+    rows = {"next": odds, "query": by_score @ key}
+    for name, by in (("key", by_score.transpose(0, 2, 1) @ query), ("value", weight.transpose(0, 2, 1) @ by_gathered)):
+        # A window's first block is the second one of the window before it, or ends alone, so each block is added up once.
+        before, rows[name] = by[:, :BLOCK], by[:, BLOCK:]
+        np.add.at(slopes[name], windows[0, :BLOCK], before[0])
+        slopes[name][END] += before[starts].sum(axis=(0, 1))
+        before[starts] = 0
+        rows[name][:-1] += before[1:]
+    return rows
 
-def add_rows(classes: np.ndarray, rows: np.ndarray, *tables: np.ndarray) -> None:
-    """Add each row to its class's row of the tables, which share the columns; sorted first, which is faster than one by one."""
+
+def add_rows(classes: np.ndarray, parts: list[dict[str, np.ndarray]], tables: dict[str, np.ndarray]) -> None:
+    """Add each row of the ``parts`` to its class's row of the table of the same name.
+
+    Sorted by class, the rows of every ``NEAR`` neighbouring classes are added
+    up by one matrix product, which is faster than one by one.
+    """
     order = np.argsort(classes, axis=None, kind="stable")
-    sorted_classes = classes.ravel()[order]
-    first = np.flatnonzero(np.diff(sorted_classes, prepend=-1))
-    sums = np.add.reduceat(rows.reshape(len(order), -1).take(order, 0), first, axis=0)
-    for table, part in zip(tables, np.split(sums, len(tables), axis=1), strict=True):
-        table[sorted_classes[first]] += part
+    classes = classes.ravel()[order]
+    ends = np.searchsorted(classes, np.arange(0, CLASSES + 1, NEAR, dtype=classes.dtype)).tolist()
+    member = np.eye(NEAR, dtype=np.float32).take(classes % NEAR, 0)
+    for name in parts[0]:
+        rows = np.concatenate([part[name] for part in parts]).reshape(len(order), -1).take(order, 0)
+        tables[name] += np.concatenate([member[a:b].T @ rows[a:b] for a, b in pairwise(ends)])
 
 
 def grouped(profiles: np.ndarray, splits: int) -> np.ndarray:

@@ -315,6 +315,25 @@ def test_subwords_of_odd_texts_equal_the_encoder():
     assert np.split(ids, lengths.cumsum()[:-1])[4].size and [x.tolist() for x in np.split(ids, lengths.cumsum()[:-1])] == bpe.vocabulary(ranks).encode(lower).to_pylist()
 
 
+def test_gradient_of_texts_longer_than_a_batch_of_windows(monkeypatch):
+    lengths = np.array([3, 700, 0, 16, 90])
+    ids = RNG.integers(0, 30, lengths.sum())
+    model = attention.train(ids, lengths, 30, steps=2)
+    whole = attention.gradients(model, ids, lengths)
+    monkeypatch.setattr(attention, "TRAINED", 3)
+    monkeypatch.setattr(attention, "SUMMED", 7)
+    assert np.allclose(attention.gradients(model, ids, lengths), whole, atol=1e-3)
+    table, up = model.tables["key"], 1e-2
+    slopes = whole[table.size : 2 * table.size].reshape(table.shape)
+    steepest = np.unravel_index(np.abs(slopes).argmax(), table.shape)
+    chance = []
+    for change in (up, -up):
+        model.tables["key"] = table.copy()
+        model.tables["key"][steepest] += change
+        chance.append(model.scores(ids, lengths).sum() * np.log(10))
+    assert (chance[0] - chance[1]) / (2 * up) == pytest.approx(slopes[steepest], abs=0.05)
+
+
 def test_word_baseline_equals_plain_counts(docs, none):
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     rows = {r.doc_id: r for r in scoring.trained_scores(docs.union(docs.where("doc_id = 60")), ~held_out, bpe.read_ranks()).collect()}
